@@ -348,3 +348,180 @@ def stipend_heavy(source, root=None, share: float | str | Decimal = "0.6") -> Da
         .select("project_id", "title", "contracts", "stipend_cost")
         .orderBy(F.col("stipend_cost").desc(), "project_id")
     )
+
+
+# Reference SQL (DuckDB, views named after the tables) stating each result in
+# the plain join-then-group form; tests compare the plans above with it.
+
+REPORTING_ACTIVITY_SQL = """
+SELECT p.project_id, p.title,
+       COUNT(DISTINCT r.seq) AS reports,
+       COUNT(DISTINCT c.researcher_id) AS researchers
+FROM project p
+JOIN report r ON r.project_id = p.project_id
+LEFT JOIN contract c ON c.project_id = p.project_id
+GROUP BY p.project_id, p.title
+"""
+
+FUNDING_MIX_SQL = """
+SELECT p.project_id, p.title,
+       CAST(COALESCE(SUM(fu.amount) FILTER (WHERE lower(f.funder_type) = 'público'), 0) AS DECIMAL(20,2)) AS public_total,
+       CAST(COALESCE(SUM(fu.amount) FILTER (WHERE lower(f.funder_type) = 'privado'), 0) AS DECIMAL(20,2)) AS private_total,
+       CAST(SUM(fu.amount) AS DECIMAL(20,2)) AS total,
+       COUNT(DISTINCT fu.funder_id) AS funders
+FROM project p
+JOIN funding fu ON fu.project_id = p.project_id
+JOIN funder f ON f.funder_id = fu.funder_id
+GROUP BY p.project_id, p.title
+"""
+
+INVESTMENT_PIVOT_SQL = """
+SELECT p.project_id, p.title,
+       CAST(SUM(CASE WHEN lower(f.funder_type) = 'público' THEN fu.amount ELSE 0 END) AS DECIMAL(20,2)) AS public_total,
+       CAST(SUM(CASE WHEN lower(f.funder_type) = 'privado' THEN fu.amount ELSE 0 END) AS DECIMAL(20,2)) AS private_total,
+       CAST(SUM(fu.amount) AS DECIMAL(20,2)) AS total
+FROM project p
+JOIN funding fu ON fu.project_id = p.project_id
+JOIN funder f ON f.funder_id = fu.funder_id
+GROUP BY p.project_id, p.title
+"""
+
+NO_PUBLIC_FUNDER_SQL = """
+SELECT p.project_id, p.title, COUNT(DISTINCT fu.funder_id) AS funders,
+       CAST(SUM(fu.amount) AS DECIMAL(20,2)) AS total
+FROM project p
+JOIN funding fu ON fu.project_id = p.project_id
+JOIN funder f ON f.funder_id = fu.funder_id
+GROUP BY p.project_id, p.title
+HAVING COUNT(*) FILTER (WHERE lower(f.funder_type) = 'público') = 0
+"""
+
+NO_PRIVATE_FUNDER_SQL = """
+SELECT p.project_id, p.title, COUNT(DISTINCT fu.funder_id) AS funders,
+       CAST(SUM(fu.amount) AS DECIMAL(20,2)) AS total
+FROM project p
+JOIN funding fu ON fu.project_id = p.project_id
+JOIN funder f ON f.funder_id = fu.funder_id
+GROUP BY p.project_id, p.title
+HAVING COUNT(*) FILTER (WHERE lower(f.funder_type) = 'privado') = 0
+"""
+
+ANNUAL_FUNDING_SQL = """
+SELECT CAST(EXTRACT(YEAR FROM p.start_date) AS INTEGER) AS start_year,
+       COUNT(*) AS funding_rows,
+       CAST(SUM(CASE WHEN lower(f.funder_type) = 'público' THEN fu.amount ELSE 0 END) AS DECIMAL(20,2)) AS public_total,
+       CAST(SUM(CASE WHEN lower(f.funder_type) = 'privado' THEN fu.amount ELSE 0 END) AS DECIMAL(20,2)) AS private_total
+FROM funding fu
+JOIN project p ON p.project_id = fu.project_id
+JOIN funder f ON f.funder_id = fu.funder_id
+GROUP BY 1
+"""
+
+ACTIVE_COAUTHORS_SQL = """
+SELECT pb.publication_id, pb.doi, pb.title AS publication_title, pb.published_on,
+       p.title, COUNT(*) AS coauthors
+FROM publication pb
+JOIN project p ON p.project_id = pb.project_id
+JOIN contract c ON c.project_id = pb.project_id
+ AND c.signed_on <= pb.published_on AND c.expires_on >= pb.published_on
+GROUP BY pb.publication_id, pb.doi, pb.title, pb.published_on, p.title
+"""
+
+PROJECT_OVERVIEW_SQL = """
+SELECT p.project_id, p.title, p.start_date, p.end_date,
+       (SELECT COUNT(DISTINCT funder_id) FROM funding x WHERE x.project_id = p.project_id) AS funders,
+       (SELECT COUNT(DISTINCT scholarship_id) FROM scholarship x WHERE x.project_id = p.project_id) AS scholarships,
+       (SELECT COUNT(DISTINCT researcher_id) FROM contract x WHERE x.project_id = p.project_id) AS researchers,
+       (SELECT COUNT(DISTINCT publication_id) FROM publication x WHERE x.project_id = p.project_id) AS publications,
+       (SELECT COUNT(DISTINCT seq) FROM report x WHERE x.project_id = p.project_id) AS reports
+FROM project p
+"""
+
+MEAN_CONTRACT_DAYS_SQL = """
+WITH per AS (
+    SELECT c.project_id, COUNT(*) AS contracts,
+           SUM(date_diff('day', c.signed_on, c.expires_on)) AS days
+    FROM contract c
+    JOIN project p ON p.project_id = c.project_id
+    JOIN researcher r ON r.researcher_id = c.researcher_id
+    GROUP BY c.project_id
+)
+SELECT p.project_id, p.title, per.contracts,
+       CAST(CAST(sign(per.days) * ((2 * abs(CAST(per.days AS HUGEINT)) * 10 + per.contracts)
+                 // (2 * per.contracts)) AS DECIMAL(18,0)) * 0.1 AS DECIMAL(12,1)) AS mean_days
+FROM project p JOIN per ON per.project_id = p.project_id
+"""
+
+OUTPUT_AND_STAFF_SQL = """
+SELECT p.project_id, p.title,
+       COUNT(DISTINCT pb.publication_id) AS publications,
+       COUNT(DISTINCT c.researcher_id) AS researchers
+FROM project p
+JOIN publication pb ON pb.project_id = p.project_id
+LEFT JOIN contract c ON c.project_id = p.project_id
+GROUP BY p.project_id, p.title
+"""
+
+VOLUNTEER_SHARE_SQL = """
+WITH per AS (
+    SELECT c.project_id,
+           COUNT(DISTINCT c.researcher_id) AS researchers,
+           COUNT(DISTINCT c.researcher_id) FILTER (WHERE c.scholarship_id IS NULL) AS volunteers
+    FROM contract c GROUP BY c.project_id
+)
+SELECT p.project_id, p.title, per.researchers, per.volunteers,
+       CAST(CAST((2 * CAST(per.volunteers AS HUGEINT) * 10000 + per.researchers)
+                 // (2 * per.researchers) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS pct
+FROM project p JOIN per ON per.project_id = p.project_id
+WHERE per.volunteers >= 1
+"""
+
+UNDERREPORTED_SQL = """
+WITH counts AS (
+    SELECT p.project_id, p.title,
+           (SELECT COUNT(*) FROM publication x WHERE x.project_id = p.project_id) AS publications,
+           (SELECT COUNT(*) FROM report x WHERE x.project_id = p.project_id) AS reports
+    FROM project p
+)
+SELECT project_id, title, publications, reports,
+       CASE WHEN reports = 0 THEN NULL ELSE CAST(
+           CAST((2 * CAST(publications AS HUGEINT) * 100 + reports) // (2 * reports) AS DECIMAL(18,0)) * 0.01
+           AS DECIMAL(20,2)) END AS ratio
+FROM counts
+WHERE publications > 5 AND reports < 2
+"""
+
+OUTPUT_PER_FUNDING_SQL = """
+WITH counts AS (
+    SELECT p.project_id, p.title,
+           (SELECT SUM(amount) FROM funding x WHERE x.project_id = p.project_id) AS funded,
+           (SELECT COUNT(*) FROM publication x WHERE x.project_id = p.project_id) AS publications
+    FROM project p
+)
+SELECT project_id, title,
+       CAST(COALESCE(funded, 0) AS DECIMAL(20,2)) AS total,
+       publications,
+       CASE WHEN funded IS NULL OR funded = 0 THEN NULL ELSE CAST(
+           CAST((2 * CAST(publications AS HUGEINT) * 100000000 + CAST(funded * 100 AS HUGEINT))
+                // (2 * CAST(funded * 100 AS HUGEINT)) AS DECIMAL(18,0)) * 0.000001
+           AS DECIMAL(20,6)) END AS ratio
+FROM counts
+"""
+
+STIPEND_HEAVY_SQL = """
+WITH cost AS (
+    SELECT c.project_id, SUM(s.amount) AS stipend_cost
+    FROM contract c JOIN scholarship s ON s.scholarship_id = c.scholarship_id
+    GROUP BY c.project_id
+), staff AS (
+    SELECT project_id, COUNT(*) AS contracts FROM contract GROUP BY project_id
+), money AS (
+    SELECT project_id, SUM(amount) AS funded FROM funding GROUP BY project_id
+)
+SELECT p.project_id, p.title, staff.contracts, CAST(cost.stipend_cost AS DECIMAL(20,2)) AS stipend_cost
+FROM project p
+JOIN staff ON staff.project_id = p.project_id
+JOIN cost ON cost.project_id = p.project_id
+JOIN money ON money.project_id = p.project_id
+WHERE cost.stipend_cost > money.funded * 0.6
+"""

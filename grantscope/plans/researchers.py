@@ -362,3 +362,176 @@ def quick_renewals(source, root=None, min_gap: int = 0, max_gap: int = 30) -> Da
         )
         .orderBy("gap_days", "contract_id")
     )
+
+
+# Reference SQL (DuckDB, views named after the tables) stating each result in
+# the plain join-then-group form; tests compare the plans above with it.
+
+CAREER_SPAN_SQL = """
+WITH m AS (
+    SELECT r.first_name || ' ' || r.last_name AS full_name, c.contract_id,
+           c.signed_on, c.expires_on, p.title
+    FROM contract c
+    JOIN researcher r ON r.researcher_id = c.researcher_id
+    JOIN project p ON p.project_id = c.project_id
+), f AS (
+    SELECT *,
+           ROW_NUMBER() OVER (PARTITION BY full_name ORDER BY signed_on, contract_id) AS a,
+           ROW_NUMBER() OVER (PARTITION BY full_name ORDER BY signed_on DESC, contract_id DESC) AS b
+    FROM m
+)
+SELECT x.full_name, x.title AS first_project, x.signed_on AS career_start,
+       y.title AS last_project, y.expires_on AS last_contract_end
+FROM f x JOIN f y ON x.full_name = y.full_name AND x.a = 1 AND y.b = 1
+"""
+
+ACTIVE_CONTRACTS_SQL = """
+SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name,
+       COUNT(*) AS contracts, COUNT(c.scholarship_id) AS paid_contracts,
+       CAST(COALESCE(SUM(s.amount), 0) AS DECIMAL(20,2)) AS stipend_total
+FROM researcher r
+JOIN contract c ON c.researcher_id = r.researcher_id
+LEFT JOIN scholarship s ON s.scholarship_id = c.scholarship_id
+WHERE c.expires_on >= current_date
+GROUP BY r.researcher_id, r.first_name, r.last_name
+"""
+
+CONTRACT_RANKING_SQL = """
+WITH n AS (
+    SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name, COUNT(*) AS contracts
+    FROM researcher r JOIN contract c ON c.researcher_id = r.researcher_id
+    GROUP BY r.researcher_id, r.first_name, r.last_name
+)
+SELECT researcher_id, full_name, contracts, RANK() OVER (ORDER BY contracts DESC) AS ranking FROM n
+"""
+
+CUMULATIVE_DAYS_SQL = """
+SELECT c.contract_id, r.first_name || ' ' || r.last_name AS full_name, p.title, c.link_type,
+       c.signed_on, c.expires_on,
+       CAST(date_diff('day', c.signed_on, c.expires_on) AS INTEGER) AS days,
+       CAST(SUM(date_diff('day', c.signed_on, c.expires_on)) OVER (
+           PARTITION BY c.researcher_id ORDER BY c.signed_on, c.contract_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_days
+FROM contract c
+JOIN researcher r ON r.researcher_id = c.researcher_id
+JOIN project p ON p.project_id = c.project_id
+"""
+
+DEGREE_SUMMARY_SQL = """
+SELECT r.degree, COUNT(DISTINCT r.researcher_id) AS researchers, COUNT(*) AS contracts
+FROM contract c
+JOIN researcher r ON r.researcher_id = c.researcher_id
+JOIN project p ON p.project_id = c.project_id
+GROUP BY r.degree
+"""
+
+ABOVE_MEAN_CONTRACTS_SQL = """
+WITH stats AS (SELECT COUNT(*) AS n, COUNT(DISTINCT researcher_id) AS d FROM contract),
+per AS (
+    SELECT c.researcher_id, COUNT(*) AS contracts
+    FROM contract c JOIN project p ON p.project_id = c.project_id GROUP BY c.researcher_id
+)
+SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name, per.contracts
+FROM researcher r JOIN per ON per.researcher_id = r.researcher_id CROSS JOIN stats
+WHERE per.contracts * stats.d > stats.n
+"""
+
+BELOW_MEAN_CONTRACTS_SQL = """
+WITH stats AS (SELECT COUNT(*) AS n, COUNT(DISTINCT researcher_id) AS d FROM contract),
+per AS (
+    SELECT c.researcher_id, COUNT(*) AS contracts
+    FROM contract c JOIN project p ON p.project_id = c.project_id GROUP BY c.researcher_id
+)
+SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name, per.contracts
+FROM researcher r JOIN per ON per.researcher_id = r.researcher_id CROSS JOIN stats
+WHERE per.contracts * stats.d < stats.n
+"""
+
+MULTI_PROJECT_SQL = """
+SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name,
+       COUNT(DISTINCT c.project_id) AS projects
+FROM researcher r JOIN contract c ON c.researcher_id = r.researcher_id
+GROUP BY r.researcher_id, r.first_name, r.last_name
+HAVING COUNT(DISTINCT c.project_id) > 1
+"""
+
+NEVER_PAID_SQL = """
+SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name, r.degree,
+       COUNT(*) AS contracts, COUNT(DISTINCT c.project_id) AS projects
+FROM researcher r
+JOIN contract c ON c.researcher_id = r.researcher_id
+JOIN project p ON p.project_id = c.project_id
+WHERE NOT EXISTS (
+    SELECT 1 FROM contract x WHERE x.researcher_id = r.researcher_id AND x.scholarship_id IS NOT NULL
+)
+GROUP BY r.researcher_id, r.first_name, r.last_name, r.degree
+"""
+
+VOLUNTEER_PROFILE_SQL = """
+SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name, r.degree,
+       COUNT(DISTINCT c.project_id) AS projects,
+       CAST(COALESCE(MAX(s.amount), 0) AS DECIMAL(10,2)) AS stipend
+FROM researcher r
+JOIN contract c ON c.researcher_id = r.researcher_id
+LEFT JOIN scholarship s ON s.scholarship_id = c.scholarship_id
+WHERE NOT EXISTS (
+    SELECT 1 FROM contract x WHERE x.researcher_id = r.researcher_id AND x.scholarship_id IS NOT NULL
+)
+GROUP BY r.researcher_id, r.first_name, r.last_name, r.degree
+"""
+
+IN_COFUNDED_PROJECTS_SQL = """
+WITH cof AS (
+    SELECT project_id FROM funding GROUP BY project_id HAVING COUNT(DISTINCT funder_id) > 1
+)
+SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name,
+       COUNT(DISTINCT c.project_id) AS projects
+FROM researcher r JOIN contract c ON c.researcher_id = r.researcher_id
+WHERE c.project_id IN (SELECT project_id FROM cof)
+GROUP BY r.researcher_id, r.first_name, r.last_name
+"""
+
+IN_COFUNDED_NONPRIVATE_SQL = """
+WITH q AS (
+    SELECT fu.project_id FROM funding fu JOIN funder f ON f.funder_id = fu.funder_id
+    GROUP BY fu.project_id
+    HAVING COUNT(DISTINCT fu.funder_id) > 1
+       AND COUNT(*) FILTER (WHERE lower(f.funder_type) = 'privado') = 0
+)
+SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name,
+       COUNT(DISTINCT c.project_id) AS projects
+FROM researcher r JOIN contract c ON c.researcher_id = r.researcher_id
+WHERE c.project_id IN (SELECT project_id FROM q)
+GROUP BY r.researcher_id, r.first_name, r.last_name
+"""
+
+ABOVE_DEGREE_MEAN_SQL = """
+WITH allc AS (SELECT researcher_id, COUNT(*) AS n FROM contract GROUP BY researcher_id),
+matched AS (
+    SELECT c.researcher_id, COUNT(*) AS contracts
+    FROM contract c JOIN project p ON p.project_id = c.project_id GROUP BY c.researcher_id
+),
+deg AS (
+    SELECT r.degree, SUM(a.n) AS total, COUNT(*) AS holders
+    FROM researcher r JOIN allc a ON a.researcher_id = r.researcher_id GROUP BY r.degree
+)
+SELECT r.researcher_id, r.first_name, r.degree, m.contracts
+FROM researcher r
+JOIN matched m ON m.researcher_id = r.researcher_id
+JOIN deg ON deg.degree = r.degree
+WHERE m.contracts * deg.holders > deg.total
+"""
+
+QUICK_RENEWALS_SQL = """
+WITH m AS (
+    SELECT c.contract_id, c.researcher_id, r.first_name, p.title, c.signed_on,
+           LAG(c.expires_on) OVER (PARTITION BY c.researcher_id ORDER BY c.signed_on, c.contract_id) AS previous_end
+    FROM contract c
+    JOIN researcher r ON r.researcher_id = c.researcher_id
+    JOIN project p ON p.project_id = c.project_id
+)
+SELECT contract_id, researcher_id, first_name, title, previous_end, signed_on AS current_start,
+       CAST(date_diff('day', previous_end, signed_on) AS INTEGER) AS gap_days
+FROM m
+WHERE previous_end IS NOT NULL AND date_diff('day', previous_end, signed_on) BETWEEN 0 AND 30
+"""
