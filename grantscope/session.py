@@ -93,3 +93,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, parent))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def output_root(spark: SparkSession, job: str) -> str:
+    """Default shared folder for a job's output when the caller names none.
+
+    `spark.grantscope.output.dir` wins; otherwise an `outputs` folder beside
+    the checkpoints, which the cluster already shares among executors.
+    """
+    import os
+
+    base = spark.conf.get("spark.grantscope.output.dir", None)
+    if not base:
+        base = os.path.join(checkpoint_dir(spark), "outputs")
+    return os.path.join(base, job)
