@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions.numeric import cents, money_sum, round_ratio
-from grantscope.operators.sequence import grouped_scan
 from grantscope.operators.summaries import (
     funding_by_project,
     funding_mix_by_project,
@@ -116,48 +115,37 @@ def active_coauthors(source, root=None) -> DataFrame:
 
     Instead of pairing every publication with every contract of its project
     (quadratic in a hub project), each contract becomes a +1 event on its
-    signing day and a -1 event the day after it expires; events are summed per
-    (project, day) and a running sum in day order gives, at each publication,
-    the number of contracts in force. Contracts that expire before they are
-    signed are never in force and add no events.
+    signing day and a -1 event the day after it expires. Events and
+    publication days are summed per (project, day), combined map-side, and a
+    running sum in day order gives the contracts in force on each day. After
+    that aggregation a project holds at most one row per calendar day however
+    many contracts and publications it has, so the per-project window stays
+    small and runs inside whole-stage code generation. Contracts that expire
+    before they are signed are never in force and add no events.
     """
     t = as_tables(source, root)
     valid = t.contract.filter(F.col("signed_on") <= F.col("expires_on"))
-    events = (
+    pubs = t.publication.join(project_keys(t), "project_id", "left_semi")
+    days = (
         valid.select("project_id", F.col("signed_on").alias("day"), F.lit(1).alias("delta"))
         .unionByName(
-            valid.select(
-                "project_id", F.date_add("expires_on", 1).alias("day"), F.lit(-1).alias("delta")
-            )
+            valid.select("project_id", F.date_add("expires_on", 1).alias("day"), F.lit(-1).alias("delta"))
         )
+        .unionByName(pubs.select("project_id", F.col("published_on").alias("day"), F.lit(0).alias("delta")))
         .groupBy("project_id", "day")
         .agg(F.sum("delta").cast("long").alias("delta"))
-        .select(
-            "project_id",
-            "day",
-            F.lit(0).alias("kind"),
-            F.lit(None).cast("long").alias("publication_id"),
-            "delta",
-        )
     )
-    pubs = t.publication.join(project_keys(t), "project_id", "left_semi")
-    points = pubs.select(
+    in_force = days.select(
         "project_id",
-        F.col("published_on").alias("day"),
-        F.lit(1).alias("kind"),
-        "publication_id",
-        F.lit(0).cast("long").alias("delta"),
-    )
-    scanned = grouped_scan(
-        events.unionByName(points),
-        ["project_id"],
-        [("day", True), ("kind", True), ("publication_id", True)],
-        sum_col="delta",
-        sum_out="coauthors",
-    )
-    counts = scanned.filter((F.col("kind") == 1) & (F.col("coauthors") >= 1)).select(
-        "publication_id", "coauthors"
-    )
+        F.col("day").alias("published_on"),
+        F.sum("delta")
+        .over(
+            Window.partitionBy("project_id")
+            .orderBy("day")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        .alias("coauthors"),
+    ).filter(F.col("coauthors") >= 1)
     return (
         pubs.select(
             "publication_id",
@@ -166,7 +154,7 @@ def active_coauthors(source, root=None) -> DataFrame:
             F.col("title").alias("publication_title"),
             "published_on",
         )
-        .join(counts, "publication_id", "inner")
+        .join(in_force, ["project_id", "published_on"], "inner")
         .join(_titles(t), "project_id", "inner")
         .select("publication_id", "doi", "publication_title", "published_on", "title", "coauthors")
         .orderBy(F.col("published_on").desc(), "publication_id")
