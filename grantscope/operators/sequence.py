@@ -229,16 +229,19 @@ def dense_rank_table(
     value_col: str,
     out_col: str,
     descending: bool = True,
+    count_out: str | None = None,
 ) -> DataFrame:
     """Distinct (group, value) pairs with the dense rank of the value in its
-    group (1 = highest when descending).
+    group (1 = highest when descending), and with `count_out` (when given)
+    the number of rows of `df` holding each pair.
 
     The pairs come from a partial aggregation, which reduces a hot group
     map-side instead of moving all its rows to one task; the rank is the
     running count of distinct values in rank order.
     """
     group_cols = list(group_cols)
-    distinct = df.groupBy(*group_cols, value_col).agg(F.lit(1).alias("_one"))
+    counts = [F.count(F.lit(1)).alias(count_out)] if count_out else []
+    distinct = df.groupBy(*group_cols, value_col).agg(F.lit(1).alias("_one"), *counts)
     return grouped_scan(
         distinct, group_cols, [(value_col, not descending)], sum_col="_one", sum_out=out_col
     ).drop("_one")
