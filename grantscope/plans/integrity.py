@@ -109,17 +109,27 @@ def type_bound_checks(table: str):
     return checks
 
 
-def check_not_null(source, root=None) -> DataFrame:
-    """Nulls in the required columns of the eight entity tables."""
+def _chosen(tables) -> set[str]:
+    return set(ENTITY_TABLES) if tables is None else set(tables)
+
+
+def check_not_null(source, root=None, tables=None) -> DataFrame:
+    """Nulls in the required columns of the eight entity tables (or of the
+    named `tables` only)."""
     t = as_tables(source, root)
-    return _union([_violations(t[name], name, not_null_checks(name)) for name in ENTITY_TABLES])
+    chosen = _chosen(tables)
+    return _union(
+        [_empty(t.spark)]
+        + [_violations(t[name], name, not_null_checks(name)) for name in ENTITY_TABLES if name in chosen]
+    )
 
 
-def check_type_bounds(source, root=None) -> DataFrame:
+def check_type_bounds(source, root=None, tables=None) -> DataFrame:
     """Text longer than its declared limit, and money outside decimal(10,2)."""
     t = as_tables(source, root)
-    tables = [n for n in ENTITY_TABLES if n in TEXT_LIMITS or n in MONEY_COLUMNS]
-    return _union([_violations(t[name], name, type_bound_checks(name)) for name in tables])
+    chosen = _chosen(tables)
+    names = [n for n in ENTITY_TABLES if n in chosen and (n in TEXT_LIMITS or n in MONEY_COLUMNS)]
+    return _union([_empty(t.spark)] + [_violations(t[name], name, type_bound_checks(name)) for name in names])
 
 
 def _repeated(df: DataFrame, table: str, columns: tuple[str, ...], rule: str, key: Column) -> DataFrame:
@@ -138,22 +148,27 @@ def _repeated(df: DataFrame, table: str, columns: tuple[str, ...], rule: str, ke
     )
 
 
-def check_primary_key(source, root=None) -> DataFrame:
+def check_primary_key(source, root=None, tables=None) -> DataFrame:
     """Primary-key values held by more than one row; null key parts are left
     to the null check."""
     t = as_tables(source, root)
+    chosen = _chosen(tables)
     return _union(
-        [_repeated(t[n], n, PRIMARY_KEYS[n], "primary_key", row_key(n)) for n in ENTITY_TABLES]
+        [_empty(t.spark)]
+        + [_repeated(t[n], n, PRIMARY_KEYS[n], "primary_key", row_key(n)) for n in ENTITY_TABLES if n in chosen]
     )
 
 
-def check_unique(source, root=None) -> DataFrame:
+def check_unique(source, root=None, tables=None) -> DataFrame:
     """Repeated non-null values in the six unique columns, compared exactly."""
     t = as_tables(source, root)
+    chosen = _chosen(tables)
     return _union(
-        [
+        [_empty(t.spark)]
+        + [
             _repeated(t[table], table, (column,), "unique", F.col(column).cast("string"))
             for table, column in UNIQUE_COLUMNS
+            if table in chosen
         ]
     )
 
@@ -164,11 +179,15 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
     return child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
-def check_foreign_key(source, root=None) -> DataFrame:
-    """Child rows under the eight references whose value has no parent row."""
+def check_foreign_key(source, root=None, tables=None) -> DataFrame:
+    """Child rows under the eight references whose value has no parent row
+    (with `tables`, only the references whose child or parent is named)."""
     t = as_tables(source, root)
-    frames = []
+    chosen = _chosen(tables)
+    frames = [_empty(t.spark)]
     for child, column, parent, parent_column in FOREIGN_KEYS:
+        if child not in chosen and parent not in chosen:
+            continue
         bad = orphans(t[child], column, t[parent], parent_column)
         frames.append(
             bad.select(
@@ -205,10 +224,12 @@ def check_scholarship_project(source, root=None) -> DataFrame:
     return scholarship_mismatches(t.contract, t.scholarship)
 
 
-def integrity_violations(source, root=None) -> DataFrame:
+def integrity_violations(source, root=None, tables=None) -> DataFrame:
     """Every violation of the null, length, key, uniqueness, reference and
-    scholarship-project rules, in one listing."""
+    scholarship-project rules, in one listing; with `tables`, only the rules
+    that read one of the named tables."""
     t = as_tables(source, root)
+    chosen = _chosen(tables)
     rule = check_scholarship_project(t).select(
         F.lit("contract").alias("table_name"),
         F.lit("scholarship_project").alias("rule"),
@@ -221,16 +242,50 @@ def integrity_violations(source, root=None) -> DataFrame:
             F.col("scholarship_project_id").cast("string"),
         ).alias("detail"),
     )
-    return _union(
-        [
-            check_not_null(t),
-            check_type_bounds(t),
-            check_primary_key(t),
-            check_unique(t),
-            check_foreign_key(t),
-            rule,
-        ]
-    )
+    frames = [
+        check_not_null(t, tables=chosen),
+        check_type_bounds(t, tables=chosen),
+        check_primary_key(t, tables=chosen),
+        check_unique(t, tables=chosen),
+        check_foreign_key(t, tables=chosen),
+    ]
+    if chosen & {"contract", "scholarship"}:
+        frames.append(rule)
+    return _union(frames)
+
+
+class IntegrityError(RuntimeError):
+    """A change would break a table rule; nothing was written."""
+
+
+def new_violations(before, after, changed) -> DataFrame:
+    """Violations in `after` that `before` did not have, among the rules that
+    read one of the `changed` tables. Faults already in the source (repeated
+    keys, orphans) do not count against a change; any it adds does."""
+    changed = set(changed) & set(ENTITY_TABLES)
+    if not changed:
+        return _empty(after.spark)
+    return integrity_violations(after, tables=changed).exceptAll(integrity_violations(before, tables=changed))
+
+
+def ensure_no_new_violations(before, after, changed, sample: int = 5) -> None:
+    """Raise `IntegrityError` (listing a few examples) when the change from
+    `before` to `after` breaks a rule, so that the caller writes nothing.
+
+    The changed tables are audited once; the source is audited too only when
+    that finds something, to tell faults the change adds from faults the
+    source already had."""
+    changed = set(changed) & set(ENTITY_TABLES)
+    if not changed:
+        return
+    found = integrity_violations(after, tables=changed)
+    if found.isEmpty():
+        return
+    fresh = found.exceptAll(integrity_violations(before, tables=changed))
+    examples = fresh.limit(sample).collect()
+    if examples:
+        shown = "; ".join(f"{r['table_name']}.{r['column_name']} {r['rule']} {r['row_key']}: {r['detail']}" for r in examples)
+        raise IntegrityError(f"change rejected, it would add violations: {shown}")
 
 
 def integrity_report(source, root=None, out: str | None = None) -> DataFrame:

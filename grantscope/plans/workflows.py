@@ -27,6 +27,7 @@ from grantscope.functions.vocabulary import (
 from grantscope.operators.ids import dense_rank_in_order, max_id
 from grantscope.operators.sequence import grouped_scan
 from grantscope.plans.common import as_tables, date_param
+from grantscope.plans.integrity import ensure_no_new_violations
 from grantscope.plans.storage import compute_results, stale_results
 from grantscope.schema import SCHEMAS, TEXT_LIMITS
 from grantscope.sources.warehouse import Warehouse
@@ -46,9 +47,16 @@ def _pending(wh: Warehouse, workflow: str, requests: DataFrame) -> DataFrame:
     return requests
 
 
+def _guard(current, tables: dict) -> None:
+    """All or nothing: refuse to publish changed tables that break a rule the
+    current tables keep (raises before anything is written)."""
+    ensure_no_new_violations(current, current.replace(**tables), tables.keys())
+
+
 def _publish(wh: Warehouse, workflow: str, tables: dict, extra: dict, requests: DataFrame) -> dict:
     current = wh.tables()
     after = current.replace(**tables)
+    _guard(current, tables)
     frames = dict(tables)
     frames.update(compute_results(after, stale_results(tables)))
     frames.update(extra)
@@ -356,7 +364,8 @@ def consolidate_budgets(source, root=None, warehouse: str | None = None) -> Data
 
     Totals that fit the table's decimal(10,2) amount are appended to the
     scholarship table; larger ones are kept in `scholarship_overflow` of the
-    same version. Returns every total row. Running it again adds a second set.
+    same version. Returns every total row. Running it again on the result is
+    refused: the second set would repeat the totals' process numbers.
     """
     t = as_tables(source, root)
     wh = Warehouse.open(t, warehouse, "consolidate_budgets")
@@ -371,6 +380,7 @@ def consolidate_budgets(source, root=None, warehouse: str | None = None) -> Data
     frames.update(compute_results(current.replace(**tables), stale_results(tables)))
     frames["budget_rows"] = rows
     frames["scholarship_overflow"] = rows.filter(~fits)
+    _guard(current, tables)
     written = wh.publish(frames, note="consolidate_budgets:0")
     return written["budget_rows"]
 
@@ -426,6 +436,7 @@ def delete_cascade(
     tables["researcher"] = current.researcher
     frames = dict(tables)
     frames.update(compute_results(current.replace(**tables), stale_results(tables)))
+    _guard(current, tables)
     written = wh.publish(frames, note="delete_cascade:0")
     detached = flagged.filter(F.col("_gone")).count()
     rows = []
@@ -477,6 +488,7 @@ def delete_restrict(
     frames = dict(tables)
     frames.update(compute_results(current.replace(**tables), stale_results(tables)))
     frames["delete_outcome"] = outcome
+    _guard(current, tables)
     return wh.publish(frames, note="delete_restrict:0")["delete_outcome"]
 
 
@@ -508,6 +520,7 @@ def delete_set_null(source, root=None, scholarship_ids=(), warehouse: str | None
     frames = dict(tables)
     frames.update(compute_results(current.replace(**tables), stale_results(tables)))
     frames["detached"] = detached
+    _guard(current, tables)
     return wh.publish(frames, note="delete_set_null:0")["detached"]
 
 

@@ -165,3 +165,31 @@ def test_injected_faults_are_found_alone(spark):
     assert violations(edge_tables(spark, contract=with_contract(5, 3))) == [
         ("contract", "scholarship_project", "scholarship_id")
     ]
+
+
+def test_new_violations_ignore_faults_already_there(spark):
+    base = edge_rows()
+    # The source already repeats report (1, 1); the change adds a contract on a missing researcher.
+    before = edge_tables(spark, report=base["report"] + [(1, 1, D("2024-01-01"), "again")])
+    orphan = (9, 77, 1, None, D("2024-01-01"), D("2024-12-31"), "Voluntário")
+    after = before.replace(contract=edge_tables(spark, contract=base["contract"] + [orphan]).contract)
+    fresh = integrity.new_violations(before, after, ["contract"]).collect()
+    assert [(r.table_name, r.rule, r.column_name, r.row_key) for r in fresh] == [
+        ("contract", "foreign_key", "researcher_id", "9")
+    ]
+    assert integrity.new_violations(before, before, ["contract", "report"]).count() == 0
+
+
+def test_refused_change_writes_nothing(spark, scratch):
+    t = edge_tables(spark)
+    workflows.consolidate_budgets(t, warehouse=scratch)
+    wh = Warehouse(t, scratch)
+    versions = wh.store.versions()
+    # A second set of totals would repeat the TOTAL- process numbers.
+    try:
+        workflows.consolidate_budgets(t, warehouse=scratch)
+        raised = False
+    except integrity.IntegrityError as err:
+        raised = "process_no" in str(err)
+    assert raised
+    assert Warehouse(t, scratch).store.versions() == versions
