@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grantscope.plans.common import as_tables
 from grantscope.plans.integrity import not_null_checks, type_bound_checks
 from grantscope.schema import ENTITY_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, UNIQUE_COLUMNS
-from grantscope.session import output_root
+from grantscope.session import checkpoint_dir, output_root
 from grantscope.sources.store import DatasetStore, new_version
 
 TALLY_SCHEMA = (
@@ -94,8 +94,11 @@ def ingest_typed_tables(source, root=None, out: str | None = None) -> DataFrame:
     version = new_version()
     counts = {}
     tallies = []
+    checkpoint_dir(spark)
     for table in ENTITY_TABLES:
-        classified = classify(t, table)
+        # Classified once: the clean and quarantine writes both read the
+        # checkpoint instead of repeating the key and reference shuffles.
+        classified = classify(t, table).checkpoint(eager=True)
         clean_path = store.write(
             classified.filter(F.size("rules") == 0).drop("rules"), version, f"clean/{table}"
         )

@@ -193,3 +193,29 @@ def test_refused_change_writes_nothing(spark, scratch):
         raised = "process_no" in str(err)
     assert raised
     assert Warehouse(t, scratch).store.versions() == versions
+
+
+def test_ingest_drops_copies_and_quarantines_rule_breakers(spark, scratch):
+    from grantscope.plans import ingest
+    from grantscope.sources.store import DatasetStore
+
+    base = edge_rows()
+    contracts = base["contract"] + [
+        base["contract"][0],  # an exact copy
+        (7, 1, 1, None, D("2024-01-01"), None, "Voluntário"),  # no expiry date
+        (8, 77, 1, None, D("2024-01-01"), D("2024-12-31"), "Voluntário"),  # unknown researcher
+    ]
+    t = edge_tables(spark, contract=contracts)
+    tally = {r.table_name: r for r in ingest.ingest_typed_tables(t, out=scratch).collect()}
+    c = tally["contract"]
+    assert (c.rows_read, c.rows_duplicate, c.rows_quarantined, c.rows_kept) == (9, 1, 2, 6)
+    assert all(r.rows_quarantined == 0 for name, r in tally.items() if name != "contract")
+    store = DatasetStore(spark, scratch)
+    version = store.versions()[-1]
+    quarantined = spark.read.parquet(store.path(version, "quarantine/contract")).collect()
+    assert sorted((r.contract_id, list(r.rules)) for r in quarantined) == [
+        (7, ["not_null:expires_on"]),
+        (8, ["foreign_key:researcher_id"]),
+    ]
+    clean = spark.read.parquet(store.path(version, "clean/contract"))
+    assert sorted(r.contract_id for r in clean.collect()) == [1, 2, 3, 4, 5, 6]
