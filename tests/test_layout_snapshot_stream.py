@@ -1,5 +1,6 @@
 """Layout laws, snapshot verification, streaming and generation."""
 
+import datetime as dt
 import glob
 import os
 import re
@@ -13,6 +14,7 @@ from grantscope.plans import generate, integrity, layout, snapshot
 from grantscope.schema import ENTITY_TABLES, SCHEMAS
 from grantscope.sources.tables import load_tables
 from grantscope.streaming import contract_rule
+from tests.fixture_tables import edge_tables
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +128,22 @@ def test_generated_load_is_clean_and_deterministic(spark):
     assert tables["contract"].filter(F.col("scholarship_id").isNotNull()).count() == 600
     for name, df in tables.items():
         assert df.schema.fieldNames() == SCHEMAS[name].fieldNames()
+
+
+def test_stream_flags_a_copy_in_a_later_batch_once(spark, scratch):
+    t = edge_tables(spark)
+    at = dt.datetime(2024, 6, 1, 9, 0)
+    # Made-up changes: scholarship 4 belongs to project 2, so placing it on project 1 is flagged.
+    bad = (1, "insert", 10, 1, 1, 4, dt.date(2024, 6, 1), dt.date(2025, 6, 1), "Bolsista", at, at)
+    good = (2, "insert", 11, 2, 2, 4, dt.date(2024, 6, 1), dt.date(2025, 6, 1), "Bolsista", at, at)
+    later = (3, "update", 12, 3, 1, 4, dt.date(2024, 6, 2), dt.date(2025, 6, 2), "Bolsista", at, at)
+    feed = os.path.join(scratch, "feed")
+    schema = SCHEMAS["contract_change"]
+    spark.createDataFrame([bad, good], schema).coalesce(1).write.mode("append").parquet(feed)
+    spark.createDataFrame([bad, later], schema).coalesce(1).write.mode("append").parquet(feed)
+    query = contract_rule.start_contract_rule_stream(
+        spark, feed, t.scholarship, os.path.join(scratch, "out"), os.path.join(scratch, "cp"), files_per_trigger=1
+    )
+    query.awaitTermination()
+    got = spark.read.parquet(os.path.join(scratch, "out")).collect()
+    assert sorted((r.change_id, r.project_id, r.scholarship_project_id) for r in got) == [(1, 1, 2), (3, 1, 2)]
