@@ -30,11 +30,14 @@ BUCKETED = (
     ("funding_by_project", "funding", "project_id"),
 )
 
+# (dataset, table, (key, second column), tiebreak): the tiebreak completes the
+# sort key with the row's own key so that even one repeated (key, second)
+# value can be split across files.
 COMPOSITE_SORTED = (
-    ("contract_by_researcher_project", "contract", ("researcher_id", "project_id")),
-    ("scholarship_by_project_amount", "scholarship", ("project_id", "amount")),
-    ("publication_by_project_date", "publication", ("project_id", "published_on")),
-    ("funding_by_project_amount", "funding", ("project_id", "amount")),
+    ("contract_by_researcher_project", "contract", ("researcher_id", "project_id"), "contract_id"),
+    ("scholarship_by_project_amount", "scholarship", ("project_id", "amount"), "scholarship_id"),
+    ("publication_by_project_date", "publication", ("project_id", "published_on"), "publication_id"),
+    ("funding_by_project_amount", "funding", ("project_id", "amount"), "funder_id"),
 )
 
 # Frequent filters: stipend contracts, large funding, public funders.
@@ -69,18 +72,22 @@ def layout_bucketed(source, root=None, n: int = 16, out: str | None = None, data
 
 
 def layout_composite_sorted(source, root=None, out: str | None = None) -> DataFrame:
-    """Write four tables clustered by their first column (one file holds every
-    row of a first-column value) and sorted by both columns."""
+    """Write four tables range-clustered and sorted by a key and a second
+    column: each file holds one contiguous, sorted stretch of (key, second
+    column), and files do not overlap, so a filter on the key (and a range of
+    the second column) skips files by their Parquet statistics. A hub
+    researcher or project spans several files instead of filling one task."""
     t = as_tables(source, root)
     spark = t.spark
     base = _base(spark, out, "layout_composite_sorted")
     rows = []
-    for dataset, table, (first, second) in COMPOSITE_SORTED:
+    for dataset, table, (first, second), tiebreak in COMPOSITE_SORTED:
         path = os.path.join(base, dataset)
+        order = [F.col(first).asc_nulls_first(), F.col(second).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()]
         (
             t[table]
-            .repartition(first)
-            .sortWithinPartitions(first, second)
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
             .write.mode("errorifexists")
             .parquet(path)
         )
@@ -91,13 +98,14 @@ def layout_composite_sorted(source, root=None, out: str | None = None) -> DataFr
 def layout_date_clustered(source, root=None, out: str | None = None) -> DataFrame:
     """Write contracts range-partitioned and sorted by expiry: file ranges of
     expires_on meet at most at their ends, so a date-range filter skips files
-    by their Parquet statistics."""
+    by their Parquet statistics. The contract id completes the range key, so
+    a date shared by a great many contracts is split over several files."""
     t = as_tables(source, root)
     spark = t.spark
     path = os.path.join(_base(spark, out, "layout_date_clustered"), "contract_by_expiry")
     (
-        t.contract.repartitionByRange("expires_on")
-        .sortWithinPartitions("expires_on")
+        t.contract.repartitionByRange("expires_on", "contract_id")
+        .sortWithinPartitions("expires_on", "contract_id")
         .write.mode("errorifexists")
         .parquet(path)
     )

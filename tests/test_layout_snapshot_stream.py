@@ -43,16 +43,28 @@ def test_bucketed_rows_share_a_bucket(spark, small, scratch):
     assert same_rows(back.select(*small.contract.columns), small.contract)
 
 
-def test_composite_sorted_one_file_per_key_in_order(spark, small, scratch):
-    layout.layout_composite_sorted(small, out=scratch)
-    files_of = defaultdict(set)
+def test_composite_sorted_files_hold_disjoint_sorted_ranges(spark, small, scratch):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    # Many small files, so the hub project really spans several of them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        layout.layout_composite_sorted(small, out=scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    ranges, files_of, total = [], defaultdict(set), 0
     for f in parquet_files(os.path.join(scratch, "funding_by_project_amount")):
-        rows = pq.read_table(f, columns=["project_id", "amount"]).to_pylist()
-        keys = [(r["project_id"], r["amount"]) for r in rows]
+        rows = pq.read_table(f, columns=["project_id", "amount", "funder_id"]).to_pylist()
+        keys = [(r["project_id"], r["amount"], r["funder_id"]) for r in rows]
         assert keys == sorted(keys)
+        total += len(keys)
+        if keys:
+            ranges.append((keys[0], keys[-1]))
         for r in rows:
             files_of[r["project_id"]].add(f)
-    assert all(len(v) == 1 for v in files_of.values())
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert total == small.funding.count()
+    assert max(len(v) for v in files_of.values()) > 1
 
 
 def test_date_clustered_file_ranges_do_not_overlap(spark, small, scratch):
