@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantscope.plans.common import as_tables
 from grantscope.schema import SCHEMAS, TEXT_LIMITS
-from grantscope.session import output_root
+from grantscope.session import checkpoint_dir, output_root
 from grantscope.sources.store import DatasetStore, new_version
 
 CONTRACT_COLUMNS = SCHEMAS["contract"].fieldNames()
@@ -85,7 +85,9 @@ def gate_contracts(source, root=None, out: str | None = None) -> DataFrame:
     t = as_tables(source, root)
     store = DatasetStore(t.spark, out or output_root(t.spark, "gate_contracts"))
     version = new_version()
-    judged = judge_changes(t)
+    checkpoint_dir(t.spark)
+    # Judged once: both writes read the checkpoint instead of repeating the lookups.
+    judged = judge_changes(t).checkpoint(eager=True)
     accepted_path = store.write(judged.filter(F.col("reason").isNull()).drop("reason"), version, "accepted")
     rejected_path = store.write(judged.filter(F.col("reason").isNotNull()), version, "rejected")
     accepted = t.spark.read.parquet(accepted_path)
