@@ -24,7 +24,7 @@ from grantscope.schema import (
     UNIQUE_COLUMNS,
     required_columns,
 )
-from grantscope.session import output_root
+from grantscope.session import checkpoint_dir, output_root
 from grantscope.sources.store import DatasetStore, new_version
 
 VIOLATION_COLUMNS = ("table_name", "rule", "column_name", "row_key", "detail")
@@ -224,12 +224,17 @@ def check_scholarship_project(source, root=None) -> DataFrame:
     return scholarship_mismatches(t.contract, t.scholarship)
 
 
-def integrity_violations(source, root=None, tables=None) -> DataFrame:
+RULES = ("not_null", "length", "precision", "primary_key", "unique", "foreign_key", "scholarship_project")
+
+
+def integrity_violations(source, root=None, tables=None, rules=None) -> DataFrame:
     """Every violation of the null, length, key, uniqueness, reference and
     scholarship-project rules, in one listing; with `tables`, only the rules
-    that read one of the named tables."""
+    that read one of the named tables, and with `rules`, only those rules
+    (names as in `RULES`)."""
     t = as_tables(source, root)
     chosen = _chosen(tables)
+    wanted = set(RULES) if rules is None else set(rules)
     rule = check_scholarship_project(t).select(
         F.lit("contract").alias("table_name"),
         F.lit("scholarship_project").alias("rule"),
@@ -242,14 +247,15 @@ def integrity_violations(source, root=None, tables=None) -> DataFrame:
             F.col("scholarship_project_id").cast("string"),
         ).alias("detail"),
     )
-    frames = [
-        check_not_null(t, tables=chosen),
-        check_type_bounds(t, tables=chosen),
-        check_primary_key(t, tables=chosen),
-        check_unique(t, tables=chosen),
-        check_foreign_key(t, tables=chosen),
-    ]
-    if chosen & {"contract", "scholarship"}:
+    checks = (
+        ({"not_null"}, check_not_null),
+        ({"length", "precision"}, check_type_bounds),
+        ({"primary_key"}, check_primary_key),
+        ({"unique"}, check_unique),
+        ({"foreign_key"}, check_foreign_key),
+    )
+    frames = [_empty(t.spark)] + [check(t, tables=chosen) for names, check in checks if names & wanted]
+    if chosen & {"contract", "scholarship"} and "scholarship_project" in wanted:
         frames.append(rule)
     return _union(frames)
 
@@ -272,17 +278,23 @@ def ensure_no_new_violations(before, after, changed, sample: int = 5) -> None:
     """Raise `IntegrityError` (listing a few examples) when the change from
     `before` to `after` breaks a rule, so that the caller writes nothing.
 
-    The changed tables are audited once; the source is audited too only when
-    that finds something, to tell faults the change adds from faults the
-    source already had."""
+    The changed tables are audited once, into the checkpoint folder. Only
+    when that finds something is the source audited too, and then only for
+    the (table, rule) pairs found, to tell faults the change adds from faults
+    the source already had."""
     changed = set(changed) & set(ENTITY_TABLES)
     if not changed:
         return
-    found = integrity_violations(after, tables=changed)
-    if found.isEmpty():
+    checkpoint_dir(after.spark)
+    found = integrity_violations(after, tables=changed).checkpoint(eager=True)
+    # At most (tables x rules) pairs: the source is re-audited for those only.
+    pairs = found.select("table_name", "rule").distinct().collect()
+    if not pairs:
         return
-    fresh = found.exceptAll(integrity_violations(before, tables=changed))
-    examples = fresh.limit(sample).collect()
+    known = integrity_violations(
+        before, tables={r["table_name"] for r in pairs}, rules={r["rule"] for r in pairs}
+    )
+    examples = found.exceptAll(known).limit(sample).collect()
     if examples:
         shown = "; ".join(f"{r['table_name']}.{r['column_name']} {r['rule']} {r['row_key']}: {r['detail']}" for r in examples)
         raise IntegrityError(f"change rejected, it would add violations: {shown}")
