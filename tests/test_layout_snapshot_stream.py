@@ -88,6 +88,29 @@ def test_hot_subsets_and_normalized_partitions_keep_every_row(spark, small, scra
     assert same_rows(back, small.funder)
 
 
+def test_filters_on_split_layouts_prune_folders(spark, small, scratch):
+    import contextlib
+    import io
+
+    layout.layout_hot_subset(small, out=scratch + "/hot")
+    layout.layout_normalized_partition(small, out=scratch + "/norm")
+    cases = [
+        (spark.read.parquet(scratch + "/hot/contract").filter("in_subset = 'true'"), "in_subset"),
+        (
+            spark.read.parquet(scratch + "/norm/scholarship").filter("category_normalized = 'doutorado'"),
+            "category_normalized",
+        ),
+    ]
+    for df, column in cases:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain("formatted")
+        filters = re.search(r"PartitionFilters: \[(.*)\]", out.getvalue())
+        assert filters and column in filters.group(1)
+    stipends = cases[0][0]
+    assert stipends.count() == small.contract.filter("link_type = 'Bolsista'").count()
+
+
 def test_snapshot_round_trip_and_tamper(spark, small, scratch):
     manifest = snapshot.snapshot_export(small, as_of="2025-07-01", out=scratch).collect()
     assert {r.table_name for r in manifest} == set(ENTITY_TABLES)
