@@ -122,7 +122,11 @@ HOT_SUBSETS = (
 def layout_hot_subset(source, root=None, out: str | None = None) -> DataFrame:
     """Write three tables partitioned by the value of a frequent filter, so a
     query on the subset reads only its folder. Returns (dataset, in_subset,
-    rows) for the values that occur."""
+    rows) for the values that occur.
+
+    Spark does not infer booleans from folder names, so a reader of these
+    tables sees `in_subset` as the text 'true' or 'false' and filters with
+    `in_subset = 'true'` (or passes a schema that declares it boolean)."""
     t = as_tables(source, root)
     spark = t.spark
     base = _base(spark, out, "layout_hot_subset")
