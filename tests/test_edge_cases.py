@@ -3,8 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from grantscope.plans import funders, projects, researchers, scholarships
-from tests.fixture_tables import AS_OF, edge_tables
+from grantscope.schema import SCHEMAS
+from grantscope.sources.tables import Tables
+from tests.fixture_tables import AS_OF, edge_rows, edge_tables
 
 D = dt.date.fromisoformat
 
@@ -99,3 +104,33 @@ def test_sorted_outputs(spark):
     out = researchers.contract_ranking(edge_tables(spark)).collect()
     assert [r["ranking"] for r in out] == sorted(r["ranking"] for r in out)
     assert [(r["researcher_id"], r["ranking"]) for r in out] == [(1, 1), (3, 2), (2, 3)]
+
+
+def test_contracts_in_force_match_a_pairwise_count(spark):
+    """Random contracts and publications (one hub project, intervals that end
+    before they start, same-day contracts, publications on either end)
+    against counting every publication-contract pair directly."""
+    base = D("2024-01-01")
+    day = st.integers(0, 12).map(lambda k: base + dt.timedelta(days=k))
+    project = st.sampled_from([1, 1, 1, 2, 3, 9])
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+    @given(
+        contracts=st.lists(st.tuples(project, day, day), max_size=30),
+        pubs=st.lists(st.tuples(project, day), min_size=1, max_size=15),
+    )
+    def check(contracts, pubs):
+        rows = edge_rows()
+        rows["contract"] = [(i + 1, 1, p, None, s, e, "Voluntário") for i, (p, s, e) in enumerate(contracts)]
+        rows["publication"] = [(i + 1, p, f"10.9/{i}", f"P{i}", d) for i, (p, d) in enumerate(pubs)]
+        frames = {name: spark.createDataFrame(data, SCHEMAS[name]) for name, data in rows.items()}
+        got = {r["publication_id"]: r["coauthors"] for r in projects.active_coauthors(Tables(spark, None, frames)).collect()}
+        known = {r[0] for r in rows["project"]}
+        expected = {}
+        for pid, (p, d) in enumerate(pubs, start=1):
+            n = sum(1 for cp, s, e in contracts if cp == p and s <= d <= e)
+            if p in known and n:
+                expected[pid] = n
+        assert got == expected
+
+    check()
