@@ -160,6 +160,17 @@ def test_generated_load_is_clean_and_deterministic(spark):
     assert integrity.integrity_violations(t).count() == 0
     again = generate.generate_tables(spark, scale=0.2, seed=7, as_of="2024-06-01")
     assert same_rows(again["contract"], tables["contract"].repartition(5))
+    # Other shuffle partitioning, same tables: values depend on (seed, table, row) only.
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        other = {k: v.collect() for k, v in generate.generate_tables(spark, scale=0.2, seed=7, as_of="2024-06-01").items()}
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    for name, df in tables.items():
+        assert sorted(map(tuple, other[name]), key=repr) == sorted(map(tuple, df.collect()), key=repr)
     assert tables["contract"].filter(F.col("scholarship_id").isNotNull()).count() == 600
     for name, df in tables.items():
         assert df.schema.fieldNames() == SCHEMAS[name].fieldNames()
