@@ -40,3 +40,26 @@ def test_unknown_result_names_write_nothing(spark, scratch):
     with pytest.raises(ValueError):
         storage.refresh_stored_results(t, names=["annual_funding", "no_such_result"], warehouse=scratch)
     assert Warehouse(t, scratch).store.versions() == versions
+
+
+def test_dashboards_count_the_live_and_stored_sets(spark, scratch):
+    from grantscope.plans import dashboards, funders, researchers
+
+    t = edge_tables(spark)
+    strategic = {r["result_name"]: r["rows"] for r in dashboards.dashboard_strategic(t, warehouse=scratch).collect()}
+    assert strategic == {
+        "all_projects_published": funders.all_projects_published(t).count(),
+        "annual_funding": projects.annual_funding(t).count(),
+        "stipend_heavy": projects.stipend_heavy(t, share="0.6").count(),
+        "quick_renewals": researchers.quick_renewals(t, min_gap=0, max_gap=30).count(),
+    }
+    operational = {r["result_name"]: r["rows"] for r in dashboards.dashboard_operational(t, warehouse=scratch).collect()}
+    assert operational["stipend_equity"] == scholarships.stipend_equity(t).count()
+    assert operational["degree_summary"] == researchers.degree_summary(t).count()
+    assert set(operational) == {
+        "mean_contract_days", "funder_stipends", "degree_summary", "output_and_staff", "above_degree_mean",
+        "stipend_equity",
+    }
+    # The stored copies the dashboards read are now in the warehouse.
+    wh = Warehouse(t, scratch)
+    assert wh.stored("annual_funding") is not None and wh.stored("stipend_equity") is not None
