@@ -219,3 +219,23 @@ def test_ingest_drops_copies_and_quarantines_rule_breakers(spark, scratch):
     ]
     clean = spark.read.parquet(store.path(version, "clean/contract"))
     assert sorted(r.contract_id for r in clean.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_budget_totals_too_large_for_the_amount_column_overflow(spark, scratch):
+    rows = edge_rows()
+    # Made-up stipends: two of 60 million on project 2 sum past decimal(10,2).
+    rows["scholarship"] = rows["scholarship"] + [
+        (7, 2, Decimal("60000000.00"), "Doutorado", "P7"),
+        (8, 2, Decimal("60000000.00"), "Doutorado", "P8"),
+    ]
+    rows["contract"] = rows["contract"] + [
+        (7, 3, 2, 7, D("2024-01-01"), D("2024-12-31"), "Bolsista"),
+        (8, 4, 2, 8, D("2024-01-01"), D("2024-12-31"), "Bolsista"),
+    ]
+    t = edge_tables(spark, scholarship=rows["scholarship"], contract=rows["contract"])
+    totals = {r.project_id: r.amount for r in workflows.consolidate_budgets(t, warehouse=scratch).collect()}
+    assert totals[2] == Decimal("120002100.00") and totals[1] == Decimal("6200.00")
+    wh = Warehouse(t, scratch)
+    assert [r.project_id for r in wh.stored("scholarship_overflow").collect()] == [2]
+    added = wh.tables().scholarship.filter("process_no LIKE 'TOTAL-%'").collect()
+    assert sorted((r.project_id, r.amount) for r in added) == [(1, Decimal("6200.00"))]
