@@ -192,6 +192,17 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def keep_identified(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents whose language can be told, with their columns as they are.
+
+    Null texts and texts without any letter go. The labels of `docs` are learned from.
+    """
+    references = reference_texts(docs.where(~held_out(F.col("doc_id"))))
+    wanted = [f"`{c}`" for c in docs.columns]
+    found = identify(spark, docs.select(F.struct(*wanted).alias("row"), "text"), references)
+    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+
+
 def identify_documents(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of the labels.
 

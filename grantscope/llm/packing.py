@@ -259,9 +259,17 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def pack_documents(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Place of every document's pieces in sequences of 4096 tokens, with a checksum of the ids."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    pieces = tokenise(spark, docs, tokenizer_path or default_tokenizer())
+def pack_texts(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Place of every piece of `docs` (doc_id, text) in sequences of 4096 tokens.
+
+    Returns doc_id, piece, start, length, ids_crc32 (checksum of the piece's
+    token ids), sequence_id and offset. The texts themselves do not move.
+    """
+    pieces = tokenise(spark, docs.select("doc_id", "text"), tokenizer_path or default_tokenizer())
     narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(spark, keep(spark, narrow, "pieces"))
+
+
+def pack_documents(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Place of every document's pieces in sequences of 4096 tokens."""
+    return pack_texts(spark, read_table(spark, root, "documents"), tokenizer_path)
