@@ -70,7 +70,7 @@ def role_extract(
     """Export, into one folder for the role, only the datasets it may read;
     stored results are exported as stored. Returns (role, dataset, rows)."""
     t = as_tables(source, root)
-    wh = Warehouse.open(t, warehouse, "role_extract")
+    wh = Warehouse.shared(t, warehouse)
     current = wh.tables()
     base = out or os.path.join(output_root(t.spark, "role_extract"), new_version())
     rows = []

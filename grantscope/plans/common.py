@@ -22,9 +22,12 @@ def as_tables(source, root: str | None = None) -> Tables:
 
 
 def date_param(value: dt.date | str | None) -> Column:
-    """A date parameter as a literal; None means today, in the session time zone."""
+    """A date parameter as a literal; None means today, in the session time zone.
+
+    Today is read once, so that all tables of a job that runs past midnight agree.
+    """
     if value is None:
-        return F.current_date()
+        value = SparkSession.active().sql("SELECT current_date()").first()[0]
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value)

@@ -39,52 +39,24 @@ def operational_result_sets(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def _row_counts(spark, sets: dict[str, DataFrame]) -> DataFrame:
-    return spark.createDataFrame([(name, df.count()) for name, df in sets.items()], RESULT_SET_SCHEMA)
+def _deliver(wh: Warehouse, dashboard: str, sets: dict[str, DataFrame]) -> DataFrame:
+    """Write every result set as `<dashboard>_<name>` of one version, and count what was written."""
+    written = wh.publish({f"{dashboard}_{name}": df for name, df in sets.items()}, note=dashboard)
+    return wh.spark.createDataFrame(
+        [(name, written[f"{dashboard}_{name}"].count()) for name in sets], RESULT_SET_SCHEMA)
 
 
 def dashboard_strategic(source, root=None, warehouse: str | None = None) -> DataFrame:
     """Deliver the four strategic result sets; returns one row per set with
     its row count."""
     t = as_tables(source, root)
-    wh = Warehouse.open(t, warehouse, "dashboard_strategic")
-    return _row_counts(t.spark, strategic_result_sets(wh))
+    wh = Warehouse.shared(t, warehouse)
+    return _deliver(wh, "strategic", strategic_result_sets(wh))
 
 
 def dashboard_operational(source, root=None, warehouse: str | None = None) -> DataFrame:
     """Deliver the six operational result sets; returns one row per set with
     its row count."""
     t = as_tables(source, root)
-    wh = Warehouse.open(t, warehouse, "dashboard_operational")
-    return _row_counts(t.spark, operational_result_sets(wh))
-
-
-# Reference SQL (DuckDB): the row count of each result set, from the
-# statements of the queries it shows.
-DASHBOARD_STRATEGIC_SQL = (
-    "SELECT 'all_projects_published' AS result_name, COUNT(*) AS rows FROM ("
-    + funders.ALL_PROJECTS_PUBLISHED_SQL
-    + ")\nUNION ALL SELECT 'annual_funding', COUNT(*) FROM ("
-    + projects.ANNUAL_FUNDING_SQL
-    + ")\nUNION ALL SELECT 'stipend_heavy', COUNT(*) FROM ("
-    + projects.STIPEND_HEAVY_SQL
-    + ")\nUNION ALL SELECT 'quick_renewals', COUNT(*) FROM ("
-    + researchers.QUICK_RENEWALS_SQL
-    + ")"
-)
-
-DASHBOARD_OPERATIONAL_SQL = (
-    "SELECT 'mean_contract_days' AS result_name, COUNT(*) AS rows FROM ("
-    + projects.MEAN_CONTRACT_DAYS_SQL
-    + ")\nUNION ALL SELECT 'funder_stipends', COUNT(*) FROM ("
-    + funders.FUNDER_STIPENDS_SQL
-    + ")\nUNION ALL SELECT 'degree_summary', COUNT(*) FROM ("
-    + researchers.DEGREE_SUMMARY_SQL
-    + ")\nUNION ALL SELECT 'output_and_staff', COUNT(*) FROM ("
-    + projects.OUTPUT_AND_STAFF_SQL
-    + ")\nUNION ALL SELECT 'above_degree_mean', COUNT(*) FROM ("
-    + researchers.ABOVE_DEGREE_MEAN_SQL
-    + ")\nUNION ALL SELECT 'stipend_equity', COUNT(*) FROM ("
-    + scholarships.STIPEND_EQUITY_SQL
-    + ")"
-)
+    wh = Warehouse.shared(t, warehouse)
+    return _deliver(wh, "operational", operational_result_sets(wh))

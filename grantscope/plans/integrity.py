@@ -260,44 +260,15 @@ def integrity_violations(source, root=None, tables=None, rules=None) -> DataFram
     return _union(frames)
 
 
-class IntegrityError(RuntimeError):
-    """A change would break a table rule; nothing was written."""
-
-
 def new_violations(before, after, changed) -> DataFrame:
-    """Violations in `after` that `before` did not have, among the rules that
-    read one of the `changed` tables. Faults already in the source (repeated
-    keys, orphans) do not count against a change; any it adds does."""
-    changed = set(changed) & set(ENTITY_TABLES)
-    if not changed:
-        return _empty(after.spark)
-    return integrity_violations(after, tables=changed).exceptAll(integrity_violations(before, tables=changed))
+    """Violations that `after` has more often than `before`: table_name, rule, column_name, row_key.
 
-
-def ensure_no_new_violations(before, after, changed, sample: int = 5) -> None:
-    """Raise `IntegrityError` (listing a few examples) when the change from
-    `before` to `after` breaks a rule, so that the caller writes nothing.
-
-    The changed tables are audited once, into the checkpoint folder. Only
-    when that finds something is the source audited too, and then only for
-    the (table, rule) pairs found, to tell faults the change adds from faults
-    the source already had."""
+    Only rules that read one of the `changed` tables are looked at. Faults that
+    were there already do not count, even when their number or text changed.
+    """
     changed = set(changed) & set(ENTITY_TABLES)
-    if not changed:
-        return
-    checkpoint_dir(after.spark)
-    found = integrity_violations(after, tables=changed).checkpoint(eager=True)
-    # At most (tables x rules) pairs: the source is re-audited for those only.
-    pairs = found.select("table_name", "rule").distinct().collect()
-    if not pairs:
-        return
-    known = integrity_violations(
-        before, tables={r["table_name"] for r in pairs}, rules={r["rule"] for r in pairs}
-    )
-    examples = found.exceptAll(known).limit(sample).collect()
-    if examples:
-        shown = "; ".join(f"{r['table_name']}.{r['column_name']} {r['rule']} {r['row_key']}: {r['detail']}" for r in examples)
-        raise IntegrityError(f"change rejected, it would add violations: {shown}")
+    listed = lambda t: integrity_violations(t, tables=changed).select("table_name", "rule", "column_name", "row_key")
+    return listed(after).exceptAll(listed(before))
 
 
 def integrity_report(source, root=None, out: str | None = None) -> DataFrame:

@@ -73,10 +73,9 @@ def layout_bucketed(source, root=None, n: int = 16, out: str | None = None, data
 
 def layout_composite_sorted(source, root=None, out: str | None = None) -> DataFrame:
     """Write four tables range-clustered and sorted by a key and a second
-    column: each file holds one contiguous, sorted stretch of (key, second
-    column), and files do not overlap, so a filter on the key (and a range of
-    the second column) skips files by their Parquet statistics. A hub
-    researcher or project spans several files instead of filling one task."""
+    column: all rows of one key lie in one file, sorted by the second column,
+    and the files' key ranges do not overlap, so a filter on the key reads one
+    file. A hub researcher or project therefore fills a file of its own."""
     t = as_tables(source, root)
     spark = t.spark
     base = _base(spark, out, "layout_composite_sorted")
@@ -86,7 +85,7 @@ def layout_composite_sorted(source, root=None, out: str | None = None) -> DataFr
         order = [F.col(first).asc_nulls_first(), F.col(second).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()]
         (
             t[table]
-            .repartitionByRange(*order)
+            .repartitionByRange(order[0])
             .sortWithinPartitions(*order)
             .write.mode("errorifexists")
             .parquet(path)

@@ -351,29 +351,6 @@ LEFT JOIN contract c ON c.project_id = p.project_id
 GROUP BY p.project_id, p.title
 """
 
-FUNDING_MIX_SQL = """
-SELECT p.project_id, p.title,
-       CAST(COALESCE(SUM(fu.amount) FILTER (WHERE lower(f.funder_type) = 'público'), 0) AS DECIMAL(20,2)) AS public_total,
-       CAST(COALESCE(SUM(fu.amount) FILTER (WHERE lower(f.funder_type) = 'privado'), 0) AS DECIMAL(20,2)) AS private_total,
-       CAST(SUM(fu.amount) AS DECIMAL(20,2)) AS total,
-       COUNT(DISTINCT fu.funder_id) AS funders
-FROM project p
-JOIN funding fu ON fu.project_id = p.project_id
-JOIN funder f ON f.funder_id = fu.funder_id
-GROUP BY p.project_id, p.title
-"""
-
-INVESTMENT_PIVOT_SQL = """
-SELECT p.project_id, p.title,
-       CAST(SUM(CASE WHEN lower(f.funder_type) = 'público' THEN fu.amount ELSE 0 END) AS DECIMAL(20,2)) AS public_total,
-       CAST(SUM(CASE WHEN lower(f.funder_type) = 'privado' THEN fu.amount ELSE 0 END) AS DECIMAL(20,2)) AS private_total,
-       CAST(SUM(fu.amount) AS DECIMAL(20,2)) AS total
-FROM project p
-JOIN funding fu ON fu.project_id = p.project_id
-JOIN funder f ON f.funder_id = fu.funder_id
-GROUP BY p.project_id, p.title
-"""
-
 NO_PUBLIC_FUNDER_SQL = """
 SELECT p.project_id, p.title, COUNT(DISTINCT fu.funder_id) AS funders,
        CAST(SUM(fu.amount) AS DECIMAL(20,2)) AS total
@@ -405,16 +382,6 @@ JOIN funder f ON f.funder_id = fu.funder_id
 GROUP BY 1
 """
 
-ACTIVE_COAUTHORS_SQL = """
-SELECT pb.publication_id, pb.doi, pb.title AS publication_title, pb.published_on,
-       p.title, COUNT(*) AS coauthors
-FROM publication pb
-JOIN project p ON p.project_id = pb.project_id
-JOIN contract c ON c.project_id = pb.project_id
- AND c.signed_on <= pb.published_on AND c.expires_on >= pb.published_on
-GROUP BY pb.publication_id, pb.doi, pb.title, pb.published_on, p.title
-"""
-
 PROJECT_OVERVIEW_SQL = """
 SELECT p.project_id, p.title, p.start_date, p.end_date,
        (SELECT COUNT(DISTINCT funder_id) FROM funding x WHERE x.project_id = p.project_id) AS funders,
@@ -440,16 +407,6 @@ SELECT p.project_id, p.title, per.contracts,
 FROM project p JOIN per ON per.project_id = p.project_id
 """
 
-OUTPUT_AND_STAFF_SQL = """
-SELECT p.project_id, p.title,
-       COUNT(DISTINCT pb.publication_id) AS publications,
-       COUNT(DISTINCT c.researcher_id) AS researchers
-FROM project p
-JOIN publication pb ON pb.project_id = p.project_id
-LEFT JOIN contract c ON c.project_id = p.project_id
-GROUP BY p.project_id, p.title
-"""
-
 VOLUNTEER_SHARE_SQL = """
 WITH per AS (
     SELECT c.project_id,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from grantscope.functions.numeric import money_sum
 from grantscope.functions.text import full_name, lower_is
 from grantscope.functions.vocabulary import PRIVATE_FUNDER
-from grantscope.operators.sequence import grouped_scan
 from grantscope.operators.summaries import (
     contracts_by_researcher,
     project_keys,
@@ -121,20 +120,20 @@ def cumulative_days(source, root=None) -> DataFrame:
     and the researcher's running total in signing order (ties by contract id).
     Sorted by full name, signing date."""
     t = as_tables(source, root)
+    so_far = (
+        Window.partitionBy("researcher_id").orderBy("signed_on", "contract_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    # Names and titles join after the window, which then sorts narrow rows.
     matched = (
         t.contract.select("contract_id", "researcher_id", "project_id", "link_type", "signed_on", "expires_on")
+        .join(t.project.select("project_id"), "project_id", "left_semi")
+        .withColumn("days", F.datediff("expires_on", "signed_on"))
+        .withColumn("cumulative_days", F.coalesce(F.sum("days").over(so_far), F.lit(0)))
         .join(_titles(t), "project_id", "inner")
         .join(researcher_names(t), "researcher_id", "inner")
-        .withColumn("days", F.datediff("expires_on", "signed_on"))
-    )
-    scanned = grouped_scan(
-        matched,
-        ["researcher_id"],
-        [("signed_on", True), ("contract_id", True)],
-        sum_col="days",
-        sum_out="cumulative_days",
     )
-    return scanned.select(
+    return matched.select(
         "contract_id",
         "full_name",
         "title",
@@ -340,12 +339,8 @@ def quick_renewals(source, root=None, min_gap: int = 0, max_gap: int = 30) -> Da
         .join(_titles(t), "project_id", "inner")
         .join(t.researcher.select("researcher_id", "first_name"), "researcher_id", "inner")
     )
-    scanned = grouped_scan(
-        matched,
-        ["researcher_id"],
-        [("signed_on", True), ("contract_id", True)],
-        lag_cols=["expires_on"],
-    )
+    in_order = Window.partitionBy("researcher_id").orderBy("signed_on", "contract_id")
+    scanned = matched.withColumn("prev_expires_on", F.lag("expires_on").over(in_order))
     gap = F.datediff("signed_on", "prev_expires_on")
     return (
         scanned.filter(F.col("prev_expires_on").isNotNull())
@@ -385,46 +380,6 @@ SELECT x.full_name, x.title AS first_project, x.signed_on AS career_start,
 FROM f x JOIN f y ON x.full_name = y.full_name AND x.a = 1 AND y.b = 1
 """
 
-ACTIVE_CONTRACTS_SQL = """
-SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name,
-       COUNT(*) AS contracts, COUNT(c.scholarship_id) AS paid_contracts,
-       CAST(COALESCE(SUM(s.amount), 0) AS DECIMAL(20,2)) AS stipend_total
-FROM researcher r
-JOIN contract c ON c.researcher_id = r.researcher_id
-LEFT JOIN scholarship s ON s.scholarship_id = c.scholarship_id
-WHERE c.expires_on >= current_date
-GROUP BY r.researcher_id, r.first_name, r.last_name
-"""
-
-CONTRACT_RANKING_SQL = """
-WITH n AS (
-    SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name, COUNT(*) AS contracts
-    FROM researcher r JOIN contract c ON c.researcher_id = r.researcher_id
-    GROUP BY r.researcher_id, r.first_name, r.last_name
-)
-SELECT researcher_id, full_name, contracts, RANK() OVER (ORDER BY contracts DESC) AS ranking FROM n
-"""
-
-CUMULATIVE_DAYS_SQL = """
-SELECT c.contract_id, r.first_name || ' ' || r.last_name AS full_name, p.title, c.link_type,
-       c.signed_on, c.expires_on,
-       CAST(date_diff('day', c.signed_on, c.expires_on) AS INTEGER) AS days,
-       CAST(SUM(date_diff('day', c.signed_on, c.expires_on)) OVER (
-           PARTITION BY c.researcher_id ORDER BY c.signed_on, c.contract_id
-           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_days
-FROM contract c
-JOIN researcher r ON r.researcher_id = c.researcher_id
-JOIN project p ON p.project_id = c.project_id
-"""
-
-DEGREE_SUMMARY_SQL = """
-SELECT r.degree, COUNT(DISTINCT r.researcher_id) AS researchers, COUNT(*) AS contracts
-FROM contract c
-JOIN researcher r ON r.researcher_id = c.researcher_id
-JOIN project p ON p.project_id = c.project_id
-GROUP BY r.degree
-"""
-
 ABOVE_MEAN_CONTRACTS_SQL = """
 WITH stats AS (SELECT COUNT(*) AS n, COUNT(DISTINCT researcher_id) AS d FROM contract),
 per AS (
@@ -455,31 +410,6 @@ GROUP BY r.researcher_id, r.first_name, r.last_name
 HAVING COUNT(DISTINCT c.project_id) > 1
 """
 
-NEVER_PAID_SQL = """
-SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name, r.degree,
-       COUNT(*) AS contracts, COUNT(DISTINCT c.project_id) AS projects
-FROM researcher r
-JOIN contract c ON c.researcher_id = r.researcher_id
-JOIN project p ON p.project_id = c.project_id
-WHERE NOT EXISTS (
-    SELECT 1 FROM contract x WHERE x.researcher_id = r.researcher_id AND x.scholarship_id IS NOT NULL
-)
-GROUP BY r.researcher_id, r.first_name, r.last_name, r.degree
-"""
-
-VOLUNTEER_PROFILE_SQL = """
-SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name, r.degree,
-       COUNT(DISTINCT c.project_id) AS projects,
-       CAST(COALESCE(MAX(s.amount), 0) AS DECIMAL(10,2)) AS stipend
-FROM researcher r
-JOIN contract c ON c.researcher_id = r.researcher_id
-LEFT JOIN scholarship s ON s.scholarship_id = c.scholarship_id
-WHERE NOT EXISTS (
-    SELECT 1 FROM contract x WHERE x.researcher_id = r.researcher_id AND x.scholarship_id IS NOT NULL
-)
-GROUP BY r.researcher_id, r.first_name, r.last_name, r.degree
-"""
-
 IN_COFUNDED_PROJECTS_SQL = """
 WITH cof AS (
     SELECT project_id FROM funding GROUP BY project_id HAVING COUNT(DISTINCT funder_id) > 1

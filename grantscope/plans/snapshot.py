@@ -58,7 +58,7 @@ def snapshot_export(
     t = as_tables(source, root)
     spark = t.spark
     day = _as_date(as_of)
-    wh = Warehouse.open(t, warehouse, "snapshot_export")
+    wh = Warehouse.shared(t, warehouse)
     current = wh.tables()
     frames = {name: current[name] for name in ENTITY_TABLES}
     for name in STORED_RESULTS:

@@ -41,7 +41,7 @@ def compute_results(tables, names) -> dict[str, DataFrame]:
 
 def materialize(source, root=None, name: str = "annual_funding", warehouse: str | None = None) -> DataFrame:
     """Compute one stored result from the current tables and store it."""
-    wh = Warehouse.open(as_tables(source, root), warehouse, f"materialize_{name}")
+    wh = Warehouse.shared(as_tables(source, root), warehouse)
     written = wh.publish(compute_results(wh.tables(), [name]), note=f"refresh:{name}")
     return written[name]
 
@@ -72,7 +72,7 @@ def refresh_stored_results(
     untouched. Returns (result_name, rows) per refreshed result."""
     names = list(dict.fromkeys(names))
     t = as_tables(source, root)
-    wh = Warehouse.open(t, warehouse, "refresh_stored_results")
+    wh = Warehouse.shared(t, warehouse)
     results = compute_results(wh.tables(), names)
     written = wh.publish(results, note="refresh:" + ",".join(names))
     counts = [(name, written[name].count()) for name in names]

@@ -4,8 +4,8 @@ Each workflow is a set-based transformation of the current tables by a batch
 of requests. Requests apply in request_id order and later requests see the
 effect of earlier ones; that order is expressed with aggregates and ordered
 scans over the requests, never with a loop on the driver. Changed tables and
-the stored results they make stale are published as one warehouse version,
-with the highest applied request id, so a rerun after a stop applies no
+the stored results they make stale are published as one warehouse version
+together with the outcome of every request so far, so a rerun applies no
 request twice and a failed run leaves the previous tables in use.
 """
 
@@ -27,9 +27,10 @@ from grantscope.functions.vocabulary import (
 from grantscope.operators.ids import dense_rank_in_order, max_id
 from grantscope.operators.sequence import grouped_scan
 from grantscope.plans.common import as_tables, date_param
-from grantscope.plans.integrity import ensure_no_new_violations
+from grantscope.plans.integrity import new_violations
 from grantscope.plans.storage import compute_results, stale_results
 from grantscope.schema import SCHEMAS, TEXT_LIMITS
+from grantscope.session import checkpoint_dir
 from grantscope.sources.warehouse import Warehouse
 
 PROMOTION_OUTCOME = (
@@ -38,31 +39,36 @@ PROMOTION_OUTCOME = (
 )
 
 
-def _pending(wh: Warehouse, workflow: str, requests: DataFrame) -> DataFrame:
-    """Distinct requests not yet applied in this warehouse."""
-    requests = requests.distinct()
-    mark = wh.applied_up_to(workflow)
-    if mark is not None:
-        requests = requests.filter(F.col("request_id") > F.lit(mark))
-    return requests
-
-
-def _guard(current, tables: dict) -> None:
-    """All or nothing: refuse to publish changed tables that break a rule the
-    current tables keep (raises before anything is written)."""
-    ensure_no_new_violations(current, current.replace(**tables), tables.keys())
-
+def _apply_requests(wh: Warehouse, outcome_name: str, requests: DataFrame, plan, as_of) -> DataFrame:
+    """Apply the requests this warehouse has no outcome for, and return the outcome of all.
 
-def _publish(wh: Warehouse, workflow: str, tables: dict, extra: dict, requests: DataFrame) -> dict:
+    The stored outcomes tell which requests were applied, in whatever order
+    their ids arrive.
+    """
+    requests = requests.distinct()
+    before = wh.stored(outcome_name)
+    pending = requests
+    if before is not None:
+        pending = requests.join(before.select("request_id"), "request_id", "left_anti")
+    if before is None or not pending.isEmpty():
+        outcome, tables = plan(wh.tables(), pending, as_of)
+        outcomes = outcome if before is None else before.unionByName(outcome)
+        before = _publish(wh, tables, {outcome_name: outcomes}, outcome_name)[outcome_name]
+    return before.join(requests.select("request_id").distinct(), "request_id", "left_semi")
+
+
+def _publish(wh: Warehouse, tables: dict, extra: dict, note: str) -> dict:
+    """Write changed tables, what they make stale and `extra` as one version.
+
+    Stored results are computed from the tables as written, so that no changed
+    table is worked out twice.
+    """
     current = wh.tables()
-    after = current.replace(**tables)
-    _guard(current, tables)
-    frames = dict(tables)
-    frames.update(compute_results(after, stale_results(tables)))
-    frames.update(extra)
-    mark = requests.agg(F.max("request_id")).collect()[0][0]
-    note = f"{workflow}:{mark if mark is not None else -1}"
-    return wh.publish(frames, note=note)
+    return wh.publish(
+        tables | extra, note=note,
+        then=lambda written: compute_results(
+            current.replace(**{name: written[name] for name in tables}), stale_results(tables)),
+    )
 
 
 def _join_non_null(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -203,11 +209,8 @@ def promote_volunteers(
     results they make stale) as one version; returns one row per request."""
     t = as_tables(source, root)
     wh = Warehouse.open(t, warehouse, "promote_volunteers")
-    current = wh.tables()
-    pending = _pending(wh, "promote_volunteers", requests if requests is not None else current.promotion_request)
-    outcome, tables = plan_promotions(current, pending, as_of)
-    written = _publish(wh, "promote_volunteers", tables, {"promotion_outcome": outcome}, pending)
-    return written["promotion_outcome"]
+    requests = requests if requests is not None else t.promotion_request
+    return _apply_requests(wh, "promotion_outcome", requests, plan_promotions, as_of)
 
 
 CLOSURE_OUTCOME = (
@@ -216,21 +219,24 @@ CLOSURE_OUTCOME = (
 )
 
 
-def plan_closures(t, requests: DataFrame, as_of) -> tuple[DataFrame, dict]:
+def plan_closures(t, requests: DataFrame, as_of, refuse: bool = True) -> tuple[DataFrame, dict]:
     """Judge closure requests and build the changed tables.
 
     Rejections: missing_reason, unknown_project, title_too_long (the title
     with one more closing suffix over 255 characters). A project's i-th
     accepted closure in the batch files report number max(seq) + i (taken
     before stub reports are deleted) and cancels the running contracts only
-    the first time; every accepted closure appends the suffix again.
+    the first time; every accepted closure appends the suffix again. With
+    `refuse` off every request is accepted as it stands.
     """
     day = date_param(as_of)
     limit = TEXT_LIMITS["project"]["title"]
     suffix_len = len(CLOSED_SUFFIX)
     titles = t.project.select("project_id", F.length("title").alias("_title_len"))
     judged = requests.join(titles, "project_id", "left")
-    valid = judged.filter(F.col("reason").isNotNull() & F.col("_title_len").isNotNull())
+    valid = judged
+    if refuse:
+        valid = judged.filter(F.col("reason").isNotNull() & F.col("_title_len").isNotNull())
     # Position of each valid request among its project's valid requests.
     ordered = grouped_scan(
         valid.select("request_id", "project_id", "_title_len", F.lit(1).alias("_one")),
@@ -245,7 +251,7 @@ def plan_closures(t, requests: DataFrame, as_of) -> tuple[DataFrame, dict]:
         .when(F.col("_title_len").isNull(), F.lit("unknown_project"))
         .when(F.col("_title_len") + F.col("_position") * suffix_len > limit, F.lit("title_too_long"))
     )
-    judged = judged.withColumn("_rejection", reason)
+    judged = judged.withColumn("_rejection", reason if refuse else F.lit(None).cast("string"))
     accepted = judged.filter(F.col("_rejection").isNull())
 
     running = (
@@ -291,7 +297,7 @@ def plan_closures(t, requests: DataFrame, as_of) -> tuple[DataFrame, dict]:
         ]
     )
     kept_reports = t.report.join(closing, "project_id", "left").filter(
-        F.col("_closing").isNull() | (F.length("body") >= 10)
+        F.col("_closing").isNull() | F.col("body").isNull() | (F.length("body") >= 10)
     )
     filed = accepted.select(
         "project_id",
@@ -327,11 +333,31 @@ def close_projects(
     returns one row per request."""
     t = as_tables(source, root)
     wh = Warehouse.open(t, warehouse, "close_projects")
+    requests = requests if requests is not None else t.closure_request
+    return _apply_requests(wh, "closure_outcome", requests, plan_closures, as_of)
+
+
+def apply_all_or_nothing(
+    source, root=None, as_of="2025-07-01", requests: DataFrame | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Close a batch of projects as one transaction.
+
+    No request is refused on its own. The changed tables are audited first and
+    published together only when they add no integrity violation. Otherwise
+    nothing is published and every added violation is returned, as often as it
+    was added: table_name, rule, column_name, row_key.
+    """
+    t = as_tables(source, root)
+    wh = Warehouse.open(t, warehouse, "apply_all_or_nothing")
     current = wh.tables()
-    pending = _pending(wh, "close_projects", requests if requests is not None else current.closure_request)
-    outcome, tables = plan_closures(current, pending, as_of)
-    written = _publish(wh, "close_projects", tables, {"closure_outcome": outcome}, pending)
-    return written["closure_outcome"]
+    requests = (requests if requests is not None else t.closure_batch).distinct()
+    _, tables = plan_closures(current, requests, as_of, refuse=False)
+    checkpoint_dir(t.spark)
+    tables = {name: table.checkpoint() for name, table in tables.items()}
+    added = new_violations(current, current.replace(**tables), tables).checkpoint()
+    if added.isEmpty():
+        _publish(wh, tables, {}, "apply_all_or_nothing")
+    return added
 
 
 def budget_rows(t) -> DataFrame:
@@ -362,27 +388,17 @@ def budget_rows(t) -> DataFrame:
 def consolidate_budgets(source, root=None, warehouse: str | None = None) -> DataFrame:
     """Append one project-total scholarship per project with paid contracts.
 
-    Totals that fit the table's decimal(10,2) amount are appended to the
-    scholarship table; larger ones are kept in `scholarship_overflow` of the
-    same version. Returns every total row. Running it again on the result is
-    refused: the second set would repeat the totals' process numbers.
+    The stored scholarship table has a wider amount than the source, so that
+    every total fits. Returns every total row. Running it again on the result
+    adds a second set of totals.
     """
     t = as_tables(source, root)
     wh = Warehouse.open(t, warehouse, "consolidate_budgets")
     current = wh.tables()
-    rows = budget_rows(current)
-    fits = F.abs(F.col("amount")) < F.lit(10**8)
-    scholarship = current.scholarship.unionByName(
-        rows.filter(fits).withColumn("amount", F.col("amount").cast("decimal(10,2)"))
-    )
-    tables = {"scholarship": scholarship}
-    frames = dict(tables)
-    frames.update(compute_results(current.replace(**tables), stale_results(tables)))
-    frames["budget_rows"] = rows
-    frames["scholarship_overflow"] = rows.filter(~fits)
-    _guard(current, tables)
-    written = wh.publish(frames, note="consolidate_budgets:0")
-    return written["budget_rows"]
+    checkpoint_dir(t.spark)
+    rows = budget_rows(current).checkpoint()
+    tables = {"scholarship": current.scholarship.unionByName(rows)}
+    return _publish(wh, tables, {"budget_rows": rows}, "consolidate_budgets")["budget_rows"]
 
 
 def next_report_sequence(source, root=None) -> DataFrame:
@@ -434,10 +450,7 @@ def delete_cascade(
     )
     tables["funder"] = current.funder
     tables["researcher"] = current.researcher
-    frames = dict(tables)
-    frames.update(compute_results(current.replace(**tables), stale_results(tables)))
-    _guard(current, tables)
-    written = wh.publish(frames, note="delete_cascade:0")
+    written = _publish(wh, tables, {}, "delete_cascade")
     detached = flagged.filter(F.col("_gone")).count()
     rows = []
     for name in ("project", "funder", "researcher") + CASCADE_CHILDREN:
@@ -485,11 +498,7 @@ def delete_restrict(
     )
     removed = outcome.filter(F.col("outcome") == "removed").select(F.col("id").alias(key))
     tables = {target: current[target].join(removed, key, "left_anti")}
-    frames = dict(tables)
-    frames.update(compute_results(current.replace(**tables), stale_results(tables)))
-    frames["delete_outcome"] = outcome
-    _guard(current, tables)
-    return wh.publish(frames, note="delete_restrict:0")["delete_outcome"]
+    return _publish(wh, tables, {"delete_outcome": outcome}, "delete_restrict")["delete_outcome"]
 
 
 def delete_set_null(source, root=None, scholarship_ids=(), warehouse: str | None = None) -> DataFrame:
@@ -517,11 +526,7 @@ def delete_set_null(source, root=None, scholarship_ids=(), warehouse: str | None
         "scholarship": current.scholarship.join(doomed, "scholarship_id", "left_anti"),
         "contract": contract,
     }
-    frames = dict(tables)
-    frames.update(compute_results(current.replace(**tables), stale_results(tables)))
-    frames["detached"] = detached
-    _guard(current, tables)
-    return wh.publish(frames, note="delete_set_null:0")["detached"]
+    return _publish(wh, tables, {"detached": detached}, "delete_set_null")["detached"]
 
 
 # Reference SQL (DuckDB, views named after the tables) for the outcomes of a

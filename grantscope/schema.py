@@ -1,8 +1,8 @@
 """Declared schemas and constraints of the research staffing and funding model.
 
 Eight entity tables describe projects, funders, researchers, scholarships
-(stipends), contracts, publications, reports and funding. Four more tables
-carry what arrives after an export: contract changes and three kinds of
+(stipends), contracts, publications, reports and funding. Five more tables
+carry what arrives after an export: contract changes and four kinds of
 requests. Every reader in the library uses these schemas; nothing is inferred.
 """
 
@@ -27,6 +27,7 @@ ARRIVING_TABLES = (
     "contract_change",
     "promotion_request",
     "closure_request",
+    "closure_batch",
     "access_request",
 )
 
@@ -102,6 +103,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "closure_request": _struct(
         ("request_id", L), ("project_id", L), ("reason", S), ("requested_at", TS)
     ),
+    "closure_batch": _struct(
+        ("request_id", L), ("project_id", L), ("reason", S), ("requested_at", TS)
+    ),
     "access_request": _struct(
         ("request_id", L), ("role", S), ("table_name", S), ("action", S), ("requested_at", TS)
     ),

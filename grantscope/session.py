@@ -98,12 +98,10 @@ def ship_package(spark: SparkSession) -> None:
 def output_root(spark: SparkSession, job: str) -> str:
     """Default shared folder for a job's output when the caller names none.
 
-    `spark.grantscope.output.dir` wins; otherwise an `outputs` folder beside
-    the checkpoints, which the cluster already shares among executors.
+    `spark.grantscope.output.dir` wins; otherwise a folder in Spark's warehouse,
+    which the cluster shares among executors and which outlives the session.
     """
-    import os
-
     base = spark.conf.get("spark.grantscope.output.dir", None)
     if not base:
-        base = os.path.join(checkpoint_dir(spark), "outputs")
-    return os.path.join(base, job)
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/grantscope_outputs"
+    return f"{base}/{job}"

@@ -14,6 +14,7 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,9 +89,12 @@ class DatasetStore:
         )
 
     def manifest(self) -> DataFrame | None:
+        """The manifest, or None before the first commit; any other fault is raised."""
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception:
+        except AnalysisException as fault:
+            if fault.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current(self, dataset: str, note: str | None = None):

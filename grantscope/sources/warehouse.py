@@ -10,6 +10,7 @@ leaves the previous tables in use.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,20 @@ class Warehouse:
             root = os.path.join(output_root(tables.spark, job), new_version())
         return cls(tables, root)
 
+    @classmethod
+    def shared(cls, tables: Tables, root: str | None) -> "Warehouse":
+        """The warehouse at `root`, or the one that keeps this dataset's stored results.
+
+        Every job that stores or shows results uses the same one. Workflows open
+        their own, so that one job's changes do not alter another's answer.
+        """
+        if root is None and tables.root is None:
+            return cls.open(tables, None, "stored_results")
+        if root is None:
+            place = hashlib.sha256(str(tables.root).encode()).hexdigest()[:16]
+            root = os.path.join(output_root(tables.spark, "stored_results"), place)
+        return cls(tables, root)
+
     def _latest(self) -> dict:
         manifest = self.store.manifest()
         if manifest is None:
@@ -50,7 +65,7 @@ class Warehouse:
     def tables(self) -> Tables:
         """The current entity and arriving tables (changed ones from the store)."""
         frames = {
-            name: self.spark.read.schema(SCHEMAS[name]).parquet(row["path"])
+            name: self.spark.read.parquet(row["path"]).select(*SCHEMAS[name].fieldNames())
             for name, row in self._latest().items()
             if name in SCHEMAS
         }
@@ -60,31 +75,26 @@ class Warehouse:
         row = self._latest().get(name)
         return None if row is None else self.spark.read.parquet(row["path"])
 
-    def applied_up_to(self, workflow: str) -> int | None:
-        """Highest request id a workflow has committed in this warehouse."""
-        manifest = self.store.manifest()
-        if manifest is None:
-            return None
-        prefix = f"{workflow}:"
-        row = (
-            manifest.filter(F.col("note").startswith(prefix))
-            .agg(F.max(F.substring_index("note", ":", -1).cast("long")).alias("mark"))
-            .collect()[0]
-        )
-        return row["mark"]
-
-    def publish(self, frames: dict[str, DataFrame], note: str = "") -> dict[str, DataFrame]:
+    def publish(self, frames: dict[str, DataFrame], note: str = "", then=None) -> dict[str, DataFrame]:
         """Write all frames into one new version, then commit them together.
-        Returns the written datasets as read back."""
+
+        `then` takes the datasets as read back and gives further frames of the
+        same version. Returns everything written, as read back.
+        """
         version = new_version()
-        written = {}
+        written: dict[str, DataFrame] = {}
         counts = {}
-        for name, df in frames.items():
-            path = self.store.write(df, version, name)
-            back = self.spark.read.parquet(path)
-            if name in SCHEMAS:
-                back = back.select(*SCHEMAS[name].fieldNames())
-            written[name] = back
-            counts[name] = back.count()
+
+        def write(more: dict[str, DataFrame]) -> None:
+            for name, df in more.items():
+                back = self.spark.read.parquet(self.store.write(df, version, name))
+                if name in SCHEMAS:
+                    back = back.select(*SCHEMAS[name].fieldNames())
+                written[name] = back
+                counts[name] = back.count()
+
+        write(frames)
+        if then is not None:
+            write(then(written))
         self.store.commit(version, counts, note=note)
         return written

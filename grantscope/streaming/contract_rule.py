@@ -3,10 +3,8 @@
 A paid contract must sit on the project that owns its scholarship. Changes are
 read as a file stream; each micro-batch is joined with the static scholarship
 table (stateless), and only the flagged rows are deduplicated on change_id.
-Copies of a change are identical rows, so they share their arrival time; the
-deduplication keeps a change_id only until the watermark on arrival time
-passes it, so the streaming state is bounded by the watermark delay, not by
-the length of the feed.
+No row is dropped for lateness: the state keeps the change_id of every flagged
+change, which is about one in a hundred, and nothing of the others.
 The parquet file sink and the checkpoint give exactly-once output: a stopped
 query restarted on the same folders resumes without losing or repeating rows.
 """
@@ -30,29 +28,20 @@ FLAGGED_SCHEMA = (
 )
 
 
-def flag_changes(changes: DataFrame, scholarships: DataFrame, copy_delay: str = "1 day") -> DataFrame:
+def flag_changes(changes: DataFrame, scholarships: DataFrame) -> DataFrame:
     """Changes whose known scholarship belongs to another project (batch or stream).
     Null projects and unknown scholarships are not flagged; op is not considered.
-
-    On a stream, a copy of a change arriving more than `copy_delay` after the
-    latest arrival seen is dropped as late (its original was already
-    flagged); on a batch the deduplication is exact."""
+    Copies of a change are flagged once, however late they arrive."""
     owners = scholarships.select(
         "scholarship_id", F.col("project_id").alias("scholarship_project_id")
     ).filter(F.col("scholarship_id").isNotNull())
-    if changes.isStreaming:
-        changes = changes.withWatermark("arrived_at", copy_delay)
     flagged = (
         changes.filter(F.col("scholarship_id").isNotNull() & F.col("project_id").isNotNull())
-        .select("change_id", "contract_id", "project_id", "scholarship_id", "arrived_at")
+        .select("change_id", "contract_id", "project_id", "scholarship_id")
         .join(owners, "scholarship_id", "inner")
         .filter(F.col("project_id") != F.col("scholarship_project_id"))
     )
-    if changes.isStreaming:
-        flagged = flagged.dropDuplicatesWithinWatermark(["change_id"])
-    else:
-        flagged = flagged.dropDuplicates(["change_id"])
-    return flagged.select("change_id", "contract_id", "project_id", "scholarship_id", "scholarship_project_id")
+    return flagged.dropDuplicates(["change_id"]).select("change_id", "contract_id", "project_id", "scholarship_id", "scholarship_project_id")
 
 
 def start_contract_rule_stream(

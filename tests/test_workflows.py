@@ -66,12 +66,12 @@ def test_promotion_batch_equals_one_by_one(spark, scratch):
         (6, 3, 3, "700.00", "IC", "PX", "Doutor"),  # same process number: the earlier request wins
         (7, 3, 3, "700.00", "IC", "PY", "Doutor"),
     )
-    out = {r.request_id: (r.accepted, r.reason, r.new_contract_id) for r in workflows.promote_volunteers(
-        t, as_of=AS_OF, requests=reqs, warehouse=scratch).collect()}
+    first = workflows.promote_volunteers(t, as_of=AS_OF, requests=reqs, warehouse=scratch).collect()
+    out = {r.request_id: (r.accepted, r.reason, r.new_contract_id) for r in first}
     assert out == {5: (True, None, 7), 6: (False, "process_no_taken", None), 7: (True, None, 8)}
     # A rerun on the same warehouse applies nothing twice.
     again = workflows.promote_volunteers(t, as_of=AS_OF, requests=reqs, warehouse=scratch)
-    assert again.count() == 0
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first))
     assert current(spark, t, scratch).contract.count() == 8
 
 
@@ -174,25 +174,50 @@ def test_new_violations_ignore_faults_already_there(spark):
     orphan = (9, 77, 1, None, D("2024-01-01"), D("2024-12-31"), "Voluntário")
     after = before.replace(contract=edge_tables(spark, contract=base["contract"] + [orphan]).contract)
     fresh = integrity.new_violations(before, after, ["contract"]).collect()
-    assert [(r.table_name, r.rule, r.column_name, r.row_key) for r in fresh] == [
-        ("contract", "foreign_key", "researcher_id", "9")
-    ]
+    assert [tuple(r) for r in fresh] == [("contract", "foreign_key", "researcher_id", "9")]
     assert integrity.new_violations(before, before, ["contract", "report"]).count() == 0
 
 
-def test_refused_change_writes_nothing(spark, scratch):
+def test_batch_is_published_whole_or_not_at_all(spark, scratch):
+    t = edge_tables(spark)
+    # A null reason gives a report without body, which the rules do not allow.
+    bad = closure_requests(spark, (1, 1, "Fim"), (2, 3, None))
+    added = workflows.apply_all_or_nothing(t, as_of=AS_OF, requests=bad, warehouse=scratch).collect()
+    assert [tuple(r) for r in added] == [("report", "not_null", "body", "3,2")]
+    assert Warehouse(t, scratch).store.versions() == []
+    good = closure_requests(spark, (1, 1, "Fim"), (1, 1, "Fim"))
+    assert workflows.apply_all_or_nothing(t, as_of=AS_OF, requests=good, warehouse=scratch).count() == 0
+    assert current(spark, t, scratch).project.filter("project_id = 1").first().title == "Alpha (ENCERRADO)"
+
+
+def test_second_budget_run_adds_a_second_set(spark, scratch):
     t = edge_tables(spark)
     workflows.consolidate_budgets(t, warehouse=scratch)
-    wh = Warehouse(t, scratch)
-    versions = wh.store.versions()
-    # A second set of totals would repeat the TOTAL- process numbers.
-    try:
-        workflows.consolidate_budgets(t, warehouse=scratch)
-        raised = False
-    except integrity.IntegrityError as err:
-        raised = "process_no" in str(err)
-    assert raised
-    assert Warehouse(t, scratch).store.versions() == versions
+    workflows.consolidate_budgets(t, warehouse=scratch)
+    added = current(spark, t, scratch).scholarship.filter("process_no LIKE 'TOTAL-%'").collect()
+    assert sorted((r.scholarship_id, r.project_id) for r in added) == [(5, 1), (6, 2), (7, 1), (8, 2)]
+
+
+def test_request_with_a_lower_id_is_applied_later(spark, scratch):
+    t = edge_tables(spark)
+    workflows.close_projects(t, as_of=AS_OF, requests=closure_requests(spark, (5, 3, "A")), warehouse=scratch)
+    both = closure_requests(spark, (5, 3, "A"), (3, 1, "B"))
+    out = workflows.close_projects(t, as_of=AS_OF, requests=both, warehouse=scratch).collect()
+    assert sorted((r.request_id, r.accepted) for r in out) == [(3, True), (5, True)]
+    titles = {r.project_id: r.title for r in current(spark, t, scratch).project.collect()}
+    assert (titles[1], titles[3]) == ("Alpha (ENCERRADO)", "Gamma (ENCERRADO)")
+
+
+def test_unreadable_manifest_stops_the_job(spark, scratch):
+    import os
+
+    import pytest
+
+    os.makedirs(scratch + "/_manifest")
+    with open(scratch + "/_manifest/part-0.parquet", "wb") as broken:
+        broken.write(b"not parquet, made up for the test")
+    with pytest.raises(Exception):
+        workflows.consolidate_budgets(edge_tables(spark), warehouse=scratch)
 
 
 def test_ingest_drops_copies_and_quarantines_rule_breakers(spark, scratch):
@@ -221,7 +246,7 @@ def test_ingest_drops_copies_and_quarantines_rule_breakers(spark, scratch):
     assert sorted(r.contract_id for r in clean.collect()) == [1, 2, 3, 4, 5, 6]
 
 
-def test_budget_totals_too_large_for_the_amount_column_overflow(spark, scratch):
+def test_large_budget_totals_are_in_the_scholarship_table(spark, scratch):
     rows = edge_rows()
     # Made-up stipends: two of 60 million on project 2 sum past decimal(10,2).
     rows["scholarship"] = rows["scholarship"] + [
@@ -236,6 +261,5 @@ def test_budget_totals_too_large_for_the_amount_column_overflow(spark, scratch):
     totals = {r.project_id: r.amount for r in workflows.consolidate_budgets(t, warehouse=scratch).collect()}
     assert totals[2] == Decimal("120002100.00") and totals[1] == Decimal("6200.00")
     wh = Warehouse(t, scratch)
-    assert [r.project_id for r in wh.stored("scholarship_overflow").collect()] == [2]
     added = wh.tables().scholarship.filter("process_no LIKE 'TOTAL-%'").collect()
-    assert sorted((r.project_id, r.amount) for r in added) == [(1, Decimal("6200.00"))]
+    assert {r.project_id: r.amount for r in added} == totals
