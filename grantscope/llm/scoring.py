@@ -176,13 +176,13 @@ def score(spark: SparkSession, docs: DataFrame, held_out: Column, depth: int = D
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"))
     sums = "n_tokens long, n_known long, base_score double, score double"
     if values.count() <= broadcast_values:
-        table = values.toPandas()
         parts = []
         for kind in (STRING, WORD):
-            own = table[table["kind"] == kind]
-            keys = own["key"].to_numpy(np.int64).view(np.uint64)
+            own = values.where(F.col("kind") == kind).select("key", "value", "known").toArrow()
+            keys = own["key"].to_numpy().view(np.uint64)
             order = np.argsort(keys)
             parts.append((keys[order], own["value"].to_numpy()[order], own["known"].to_numpy()[order]))
+        del own, keys, order
         shared = spark.sparkContext.broadcast(parts)
 
         @F.pandas_udf(sums)
