@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from grantscope.llm.frames import keep, read_table
 
 WINDOW_WORDS = 8
-#: Documents are looked up at every fourth word; the benchmark is indexed at every word.
-STRIDE = 4
-#: Words in line that a match must span, or nearly the whole question if it is shorter.
+#: Words in line that a match must span, or the whole question if it is shorter.
 MATCH_WORDS = 13
 #: Words of a window that must not be placeholders.
 LITERAL_WORDS = 5
@@ -30,6 +28,8 @@ UNITS = (
     "minute minutes hour hours day days week weeks month months year years"
 )
 NAME, UNIT, POINT = "\u0001", "\u0002", "\u0003"
+#: What stands before the first and after the last word of a text.
+EDGES = r"^[^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+$"
 
 
 def with_words(rows: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def with_words(rows: DataFrame) -> DataFrame:
         F.col("slots"), named).otherwise(F.col("plain")))
 
 
-def windows(rows: DataFrame, key: str, stride: int, words: int) -> DataFrame:
-    """Every `stride`-th window of template words: key, at, hash, said.
+def windows(rows: DataFrame, key: str, words: int) -> DataFrame:
+    """The window of template words from every word on: key, at, hash, said.
 
     `said` holds the window's plain words, or null when its text has no placeholder.
     """
@@ -66,7 +66,7 @@ def windows(rows: DataFrame, key: str, stride: int, words: int) -> DataFrame:
     last = F.size("template") - words
     # Word by word: slice() copies the whole array for every window.
     window = lambda side, i: [F.get(side, i + k) for k in range(words)]
-    at = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
+    at = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(1)))
     return rows.select(key, F.explode(F.transform(at, lambda i: F.struct(
         i.alias("at"),
         F.xxhash64(*window("template", i)).alias("hash"),
@@ -88,9 +88,9 @@ def find_questions(
     numbers, names or units differ. Questions shorter than a window cannot be
     told from chance and are not looked for. Null texts match nothing.
     """
-    items = benchmark.where("text is not null").select("item_id", "text").distinct()
+    items = benchmark.select("item_id", F.regexp_replace("text", EDGES, "").alias("text")).where("text <> ''").distinct()
     slot = lambda w: w.rlike("^[0-9\u0001\u0002]")
-    asked = windows(items, "item_id", 1, window_words)
+    asked = windows(items, "item_id", window_words)
     literal = F.size(F.filter("said", lambda w: ~slot(w)))
     asked = asked.where(F.col("said").isNull() | (literal >= LITERAL_WORDS)).select(
         "item_id", F.col("at").alias("from"), "hash", F.col("said").alias("asked"))
@@ -98,7 +98,7 @@ def find_questions(
     asked = keep(spark, asked.withColumn("item_words", F.max("from").over(length) + window_words), "questions")
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
-    met = windows(docs.select("doc_id", "text"), "doc_id", STRIDE, window_words).join(asked, "hash")
+    met = windows(docs.select("doc_id", "text"), "doc_id", window_words).join(asked, "hash")
     none = F.array().cast("array<struct<asked:string,said:string>>")
     slots = F.coalesce(F.filter(F.arrays_zip("asked", "said"), lambda p: slot(p["asked"])), none)
     lines = met.groupBy("doc_id", "item_id", (F.col("at") - F.col("from")).alias("line")).agg(
@@ -108,7 +108,7 @@ def find_questions(
     )
     values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda p: p[side])))
     consistent = (values("asked") == F.size("slots")) & (values("said") == F.size("slots"))
-    enough = F.least(F.lit(match_words), F.col("item_words")) - STRIDE + 1
+    enough = F.least(F.lit(match_words), F.col("item_words"))
     return lines.where(consistent & (F.col("words") >= enough)).groupBy("doc_id", "item_id").agg(
         F.max("words").alias("words"),
         F.max(F.forall("slots", lambda p: p["asked"] == p["said"])).alias("exact"),

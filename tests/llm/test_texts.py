@@ -98,6 +98,18 @@ def test_reparameterised_questions_are_found(spark):
     assert {r.doc_id for r in decontaminate.drop_contaminated(spark, docs, benchmark).collect()} >= {4, 5, 6}
 
 
+def test_copied_passages_are_found_wherever_they_start(spark):
+    # Made-up questions.
+    words = "which of these seven old rivers flows past the largest stone bridge before it reaches the sea".split()
+    short = "why do most cats sleep during the day"
+    rows = [(10 * n + k, "so " * k + " ".join(words[2 : 2 + n]) + " then") for n in (12, 13, 14) for k in range(4)]
+    rows += [(k, "so " * k + short + " then") for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words) + "?"), (2, short + "?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_questions(spark, docs, benchmark).collect()}
+    assert found == {(i, 2 if i < 10 else 1) for i, _ in rows if not 120 <= i < 130}
+
+
 def test_scores_add_up_and_do_not_depend_on_the_way_of_looking_up(spark, docs):
     held = docs.doc_id % 3 == 0
     found = sorted(scoring.score(spark, docs, held).collect())
