@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are hashed and joined with the windows of the
 benchmark. Windows that line up are then checked for slot consistency: one
-value of the question must always stand for the same value of the document.
+value of the question must always become the same value of the document.
+Windows of plain words find passages that stand word for word.
 Everything runs as DataFrame functions.
 """
 
@@ -57,21 +58,32 @@ def with_words(rows: DataFrame) -> DataFrame:
         F.col("slots"), named).otherwise(F.col("plain")))
 
 
-def windows(rows: DataFrame, key: str, words: int) -> DataFrame:
-    """The window of template words from every word on: key, at, hash, said.
+def windows(rows: DataFrame, key: str, words: int, sizes: list[int]) -> DataFrame:
+    """Windows from every word on: key, at, size, same, hash, said, total.
 
-    `said` holds the window's plain words, or null when its text has no placeholder.
+    One holds `words` template words. One for each of `sizes` holds as many plain
+    words, without marks, and is `same`. `said` has the plain words of a template
+    window, or is null when its text has no placeholder. `total` counts the
+    text's words; windows that reach past them match no whole one.
     """
     rows = with_words(rows.where("text is not null").select(key, "text"))
-    last = F.size("template") - words
+    hashed = lambda w: F.xxhash64(w)
+    unmarked = lambda w: F.xxhash64(F.ltrim(w, F.lit(NAME + UNIT)))
+    rows = rows.select(
+        key, "slots", "plain", F.size("plain").alias("total"), F.transform("template", hashed).alias("changed"),
+        F.when(F.col("slots"), F.transform("plain", unmarked)).otherwise(F.transform("plain", hashed)).alias("exact"))
+    kinds = len(sizes) + 1
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("total") * kinds - 1)).alias("nth"))
+    rows = rows.withColumn("at", F.floor(F.col("nth") / kinds).cast("int")).withColumn("kind", F.col("nth") % kinds)
     # Word by word: slice() copies the whole array for every window.
-    window = lambda side, i: [F.get(side, i + k) for k in range(words)]
-    at = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(1)))
-    return rows.select(key, F.explode(F.transform(at, lambda i: F.struct(
-        i.alias("at"),
-        F.xxhash64(*window("template", i)).alias("hash"),
-        F.when(F.col("slots"), F.array(*window("plain", i))).alias("said"),
-    ))).alias("w")).select(key, "w.*")
+    window = lambda side, n: [F.get(side, F.col("at") + k) for k in range(n)]
+    size, found = F.lit(words), F.xxhash64(F.lit(0), *window("changed", words))
+    for k, n in enumerate(sizes, 1):
+        size = F.when(F.col("kind") == k, n).otherwise(size)
+        found = F.when(F.col("kind") == k, F.xxhash64(F.lit(n), *window("exact", n))).otherwise(found)
+    said = F.when(F.col("slots") & (F.col("kind") == 0), F.array(*window("plain", words)))
+    return rows.select(key, "at", size.alias("size"), (F.col("kind") > 0).alias("same"), found.alias("hash"),
+                       said.alias("said"), "total")
 
 
 def find_questions(
@@ -83,33 +95,51 @@ def find_questions(
 ) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, words, exact.
 
-    `docs` has doc_id and text, `benchmark` item_id and text. `words` is the
-    longest stretch of the item found in line, and `exact` is false when
-    numbers, names or units differ. Questions shorter than a window cannot be
-    told from chance and are not looked for. Null texts match nothing.
+    `docs` has doc_id and text, `benchmark` item_id and text. An item is found
+    where `match_words` of its words, or all if it has fewer, stand word for
+    word, whatever is changed around them. It is also found where as many words
+    line up with numbers, names or units changed, if each value of the item
+    always became the same one. `words` is the longest stretch found in line,
+    and `exact` is false when numbers, names or units differ.
+
+    Questions shorter than a window cannot be told from chance and are not
+    looked for. Null texts match nothing.
     """
     items = benchmark.select("item_id", F.regexp_replace("text", EDGES, "").alias("text")).where("text <> ''").distinct()
+    sizes = [match_words]
     slot = lambda w: w.rlike("^[0-9\u0001\u0002]")
-    asked = windows(items, "item_id", window_words)
+    asked = windows(items, "item_id", window_words, sizes).where(F.col("at") + F.col("size") <= F.col("total"))
+    # Inside a sentence, the capital of an item's first word makes it a name.
+    inside = items.select("item_id", F.concat(F.lit("a "), "text").alias("text"))
+    inside = windows(inside, "item_id", window_words, []).where((F.col("at") == 1) & (F.col("total") > window_words))
+    asked = asked.union(inside.withColumn("at", F.lit(0)))
     literal = F.size(F.filter("said", lambda w: ~slot(w)))
-    asked = asked.where(F.col("said").isNull() | (literal >= LITERAL_WORDS)).select(
-        "item_id", F.col("at").alias("from"), "hash", F.col("said").alias("asked"))
-    length = Window.partitionBy("item_id")
-    asked = keep(spark, asked.withColumn("item_words", F.max("from").over(length) + window_words), "questions")
+    wanted = F.when(F.col("same"), F.col("size") == F.least(F.lit(match_words), "total")).otherwise(
+        F.col("said").isNull() | (literal >= LITERAL_WORDS))
+    asked = asked.where(wanted).select(
+        "item_id", F.col("at").alias("from"), "size", "same", "hash", F.col("said").alias("asked"))
+    # Windows without enough literal words do not count towards the length that can be reached.
+    changed = lambda value: F.when(~F.col("same"), value)
+    item = Window.partitionBy("item_id")
+    reach = F.max(changed(F.col("from") + F.col("size"))).over(item) - F.min(changed(F.col("from"))).over(item)
+    asked = keep(spark, asked.withColumn("reach", reach), "questions")
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
-    met = windows(docs.select("doc_id", "text"), "doc_id", window_words).join(asked, "hash")
+    looked_up = windows(docs.select("doc_id", "text"), "doc_id", window_words, sizes).select("doc_id", "at", "hash", "said")
+    met = looked_up.join(asked, "hash")
     none = F.array().cast("array<struct<asked:string,said:string>>")
     slots = F.coalesce(F.filter(F.arrays_zip("asked", "said"), lambda p: slot(p["asked"])), none)
+    span = lambda of: F.max(of(F.col("from") + F.col("size"))) - F.min(of(F.col("from")))
     lines = met.groupBy("doc_id", "item_id", (F.col("at") - F.col("from")).alias("line")).agg(
-        (F.max("at") - F.min("at") + window_words).alias("words"),
-        F.first("item_words").alias("item_words"),
+        span(lambda value: value).alias("all_words"),
+        span(lambda value: F.when(F.col("same"), value)).alias("same_words"),
+        F.first("reach").alias("reach"),
         F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
     )
-    values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda p: p[side])))
-    consistent = (values("asked") == F.size("slots")) & (values("said") == F.size("slots"))
-    enough = F.least(F.lit(match_words), F.col("item_words"))
-    return lines.where(consistent & (F.col("words") >= enough)).groupBy("doc_id", "item_id").agg(
+    values = F.size(F.array_distinct(F.transform("slots", lambda p: p["asked"])))
+    aligned = (values == F.size("slots")) & (F.col("all_words") >= F.least(F.lit(match_words), "reach"))
+    words = F.when(aligned, F.col("all_words")).otherwise(F.col("same_words"))
+    return lines.withColumn("words", words).where("words is not null").groupBy("doc_id", "item_id").agg(
         F.max("words").alias("words"),
         F.max(F.forall("slots", lambda p: p["asked"] == p["said"])).alias("exact"),
     )

@@ -110,6 +110,17 @@ def test_copied_passages_are_found_wherever_they_start(spark):
     assert found == {(i, 2 if i < 10 else 1) for i, _ in rows if not 120 <= i < 130}
 
 
+def test_changed_slots_do_not_hide_a_question(spark):
+    # Made-up questions.
+    asked = "a farmer counts 12 sheep near the old wooden gate and then walks slowly home, where 12 dogs and 5 cats wait for food"
+    rows = [(1, asked.replace("12 dogs", "13 dogs")), (2, asked.replace("12", "7").replace("5", "7")),
+            (3, asked.replace("12 sheep", "8 sheep").replace("12 dogs", "9 dogs").replace("slowly", "quickly"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, asked)], "item_id long, text string")
+    found = decontaminate.find_questions(spark, docs, benchmark).collect()
+    assert {(r.doc_id, r.exact) for r in found} == {(1, False), (2, False)}
+
+
 def test_scores_add_up_and_do_not_depend_on_the_way_of_looking_up(spark, docs):
     held = docs.doc_id % 3 == 0
     found = sorted(scoring.score(spark, docs, held).collect())
