@@ -102,11 +102,13 @@ def find_questions(
     always became the same one. `words` is the longest stretch found in line,
     and `exact` is false when numbers, names or units differ.
 
-    Questions shorter than a window cannot be told from chance and are not
-    looked for. Null texts match nothing.
+    Items too short for a window, or made up of little but numbers, names and
+    units, are found word for word only. An item of one word is found wherever
+    that word stands. Null texts match nothing.
     """
     items = benchmark.select("item_id", F.regexp_replace("text", EDGES, "").alias("text")).where("text <> ''").distinct()
-    sizes = [match_words]
+    lengths = with_words(items).select(F.least(F.size("plain"), F.lit(match_words)).alias("n")).distinct()
+    sizes = sorted(r.n for r in lengths.collect())
     slot = lambda w: w.rlike("^[0-9\u0001\u0002]")
     asked = windows(items, "item_id", window_words, sizes).where(F.col("at") + F.col("size") <= F.col("total"))
     # Inside a sentence, the capital of an item's first word makes it a name.

@@ -121,6 +121,18 @@ def test_changed_slots_do_not_hide_a_question(spark):
     assert {(r.doc_id, r.exact) for r in found} == {(1, False), (2, False)}
 
 
+def test_short_questions_and_lists_are_found_word_for_word(spark):
+    # Made-up questions.
+    items = [(1, "What is 7 plus 5?"), (2, "Order 3, 9, 27, 81, 243, 729, 2187, 6561 and 19683."), (3, "Who painted Guernica?"),
+             (4, "Do Anna, Ben, Carla, Dora, Emil and Fritz like Greta?")]
+    rows = [(n, f"so he asked, {text} Then all went on") for n, text in items]
+    rows += [(5, "What is 7 plus 6?"), (6, "Order 3, 9, 27, 81, 243, 729, 2187, 6561 and 19684."), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items, (8, "?!"), (9, None)], "item_id long, text string")
+    found = decontaminate.find_questions(spark, docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.exact) for r in found} == {(n, n, True) for n, _ in items}
+
+
 def test_scores_add_up_and_do_not_depend_on_the_way_of_looking_up(spark, docs):
     held = docs.doc_id % 3 == 0
     found = sorted(scoring.score(spark, docs, held).collect())
