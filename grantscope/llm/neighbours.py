@@ -4,6 +4,7 @@ Each table projects a vector on a few random directions and rounds the results
 down to steps of one width; equal steps share a bucket. A query also visits the
 buckets next to its own, in the order in which they are most likely to hold a
 neighbour. Candidates of all tables are merged and ranked by exact distance.
+Queries that met too few candidates search wider buckets, and at last all vectors.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ WIDTH_SAMPLE = 2_000
 WIDTH_RECALL = 0.95
 #: Vectors of one bucket compared in one task; larger buckets are shared out.
 BUCKET_SLICE = 50_000
+#: How much wider buckets are when queries that met too few candidates search again.
+WIDER = 4
 
 
 def usable(vector: Column) -> Column:
@@ -82,6 +85,7 @@ class Hashing:
     def __init__(self, size: int, width: float, tables: int, directions: int, probes: int,
                  seed: int) -> None:
         draw = np.random.default_rng(seed)
+        self.width = width
         self.lines = draw.standard_normal((tables, directions, size)) / width
         self.shifts = draw.random((tables, directions))
         self.moves = probe_order(directions, probes)
@@ -157,6 +161,7 @@ def nearest(
 ) -> DataFrame:
     """The `count` nearest vectors found for each row where `queries` holds.
 
+    Every such row gets `count` results, or all other vectors if there are fewer.
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance in
     double precision; ties go to the smaller key. A row is no candidate for
     itself. Unusable vectors, and null keys, take no part. All vectors must have
@@ -185,7 +190,7 @@ def nearest(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     hashing = fit_hashing(np.stack(sample["v"]), count, tables, directions, probes)
 
-    def buckets(method: str):
+    def buckets(hashing: Hashing, method: str) -> Column:
         @F.pandas_udf("array<long>")
         def hashed(column: pd.Series) -> pd.Series:
             found = getattr(hashing, method)(np.stack(column)) if len(column) else []
@@ -193,22 +198,7 @@ def nearest(
 
         return F.explode(F.array_distinct(hashed("v"))).alias("bucket")
 
-    index = distinct.select("group", "v", buckets("own"))
-    visits = rows.where("asks").select("group", "v").distinct().select(
-        F.col("group").alias("asked"), F.col("v").alias("point"), buckets("near")
-    )
-    large = index.groupBy("bucket").count().where(F.col("count") > BUCKET_SLICE).select(
-        "bucket", F.ceil(F.col("count") / BUCKET_SLICE).alias("slices")
-    )
-    shares = F.coalesce("slices", F.lit(1))
-    parts = max(slices, distinct.count() * tables // BUCKET_SLICE)
-    task = F.pmod(F.xxhash64("bucket", "slice"), F.lit(parts)).alias("task")
-    index = index.join(large, "bucket", "left").withColumn(
-        "slice", F.pmod(F.xxhash64("group"), shares)
-    ).select(task, "bucket", "group", "v")
-    visits = visits.join(large, "bucket", "left").withColumn(
-        "slice", F.explode(F.sequence(F.lit(0).cast("long"), (shares - 1).cast("long")))
-    ).select(task.alias("task_"), F.col("bucket").alias("visited"), "asked", "point")
+    total = distinct.count()
 
     def compare(members: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         """Closest members of each visited bucket, ties at the end included."""
@@ -230,14 +220,64 @@ def nearest(
             return pd.DataFrame({"asked": [], "group": [], "score": []})
         return pd.DataFrame(dict(zip(("asked", "group", "score"), map(np.concatenate, zip(*out)))))
 
-    found = index.groupBy("task").cogroup(visits.groupBy("task_")).applyInPandas(
-        compare, "asked long, group long, score double"
-    )
-    # Every group holds a result, except the query's own, which may hold only itself.
-    closest = Window.partitionBy("asked").orderBy("score")
-    found = found.groupBy("asked", "group").agg(F.min("score").alias("score"))
-    found = found.withColumn("nth", F.rank().over(closest)).where(F.col("nth") <= count + 1).drop("nth")
+    def meet(index: DataFrame, visits: DataFrame, parts: int) -> DataFrame:
+        """The closest groups in visited buckets: asked, group, score."""
+        task = F.pmod(F.xxhash64("bucket", "slice"), F.lit(parts))
+        index = index.select(task.alias("task"), "bucket", "group", "v")
+        visits = visits.select(task.alias("task_"), F.col("bucket").alias("visited"), "asked", "point")
+        met = index.groupBy("task").cogroup(visits.groupBy("task_")).applyInPandas(
+            compare, "asked long, group long, score double"
+        )
+        # Every group holds a result, except the query's own, which may hold only itself.
+        closest = Window.partitionBy("asked").orderBy("score")
+        met = met.groupBy("asked", "group").agg(F.min("score").alias("score"))
+        met = met.withColumn("nth", F.rank().over(closest)).where(F.col("nth") <= count + 1).drop("nth")
+        return keep(spark, met, "met")
+
+    def search(asking: DataFrame, hashing: Hashing) -> DataFrame:
+        """What the queries meet in the buckets they visit."""
+        index = distinct.select("group", "v", buckets(hashing, "own"))
+        visits = asking.select(
+            F.col("group").alias("asked"), F.col("v").alias("point"), buckets(hashing, "near")
+        )
+        large = index.groupBy("bucket").count().where(F.col("count") > BUCKET_SLICE).select(
+            "bucket", F.ceil(F.col("count") / BUCKET_SLICE).alias("slices")
+        )
+        shares = F.coalesce("slices", F.lit(1))
+        index = index.join(large, "bucket", "left").withColumn("slice", F.pmod(F.xxhash64("group"), shares))
+        visits = visits.join(large, "bucket", "left").withColumn(
+            "slice", F.explode(F.sequence(F.lit(0).cast("long"), (shares - 1).cast("long")))
+        )
+        return meet(index, visits, max(slices, total * tables // BUCKET_SLICE))
+
+    def search_all(asking: DataFrame) -> DataFrame:
+        """The closest of all vectors, compared in blocks."""
+        blocks = max(slices, -(-total // BUCKET_SLICE))
+        zero = F.lit(0).cast("long")
+        every = F.explode(F.sequence(zero, F.lit(blocks - 1).cast("long"))).alias("bucket")
+        index = distinct.withColumn("bucket", F.pmod(F.xxhash64("group"), F.lit(blocks).cast("long")))
+        visits = asking.select(F.col("group").alias("asked"), F.col("v").alias("point"), every)
+        return meet(index.withColumn("slice", zero), visits.withColumn("slice", zero), blocks)
+
     shown = rows.where(F.col("nth") <= count + 1).select("group", F.col("id").alias("vec_id"))
+    held = keep(spark, shown.groupBy("group").count(), "held")
+
+    def short(asking: DataFrame, found: DataFrame) -> DataFrame:
+        """The queries that met fewer than `count` vectors besides themselves."""
+        others = F.col("count") - (F.col("group") == F.col("asked")).cast("int")
+        enough = found.join(held, "group").groupBy("asked").agg(F.sum(others).alias("n")).where(F.col("n") >= count)
+        return keep(spark, asking.join(enough, asking["group"] == enough["asked"], "left_anti"), "short")
+
+    asking = rows.where("asks").select("group", "v").distinct()
+    found = search(asking, hashing)
+    left = short(asking, found)
+    if total > BUCKET_SLICE and not left.isEmpty():
+        wider = Hashing(len(sample["v"][0]), WIDER * hashing.width, tables, directions, probes, SEED)
+        more = search(left, wider)
+        found, left = found.union(more), short(left, more)
+    if not left.isEmpty():
+        found = found.union(search_all(left))
+    found = found.groupBy("asked", "group").agg(F.min("score").alias("score"))
     asking = rows.where("asks").select(F.col("group").alias("asked"), F.col("id").alias("query_id"))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (

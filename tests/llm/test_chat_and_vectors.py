@@ -41,3 +41,19 @@ def test_nearest_neighbours_reach_most_of_the_true_ones(spark):
         assert len(own) == 10 and np.allclose(own["score"], far[own["vec_id"]])
         hits += len(set(true) & set(own["vec_id"]))
     assert hits >= 0.9 * 300 and set(found["query_id"]) == set(range(0, 600, 20))
+
+
+def test_isolated_vectors_and_small_tables_get_all_their_neighbours(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    points = draw.normal(size=(300, 8))
+    points[:3] *= [[1e3], [1e5], [1e7]]
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for slice_size in (neighbours.BUCKET_SLICE, 100):
+        monkeypatch.setattr(neighbours, "BUCKET_SLICE", slice_size)
+        found = neighbours.nearest(spark, table, table.vec_id < 3).toPandas()
+        assert found.groupby("query_id").size().to_dict() == {0: 10, 1: 10, 2: 10}
+    far = np.sqrt(((points - points[2]) ** 2).sum(axis=1))
+    assert found[found["query_id"] == 2].sort_values("rank")["vec_id"].tolist() == np.argsort(far)[1:11].tolist()
+    few = neighbours.nearest(spark, table.where("vec_id < 5"), table.vec_id >= 0).toPandas()
+    assert few.groupby("query_id").size().to_dict() == dict.fromkeys(range(5), 4)
