@@ -148,9 +148,15 @@ def find_questions(
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found, with their columns as they are."""
-    found = keep(spark, find_questions(spark, docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """The documents in which no benchmark item was found, with their columns as they are.
+
+    Ids may be missing or repeated: documents are told apart by their texts.
+    """
+    digest = F.md5(F.col("text").cast("binary"))
+    texts = docs.select(digest.alias("doc_id"), "text")
+    found = find_questions(spark, texts, benchmark).select(F.col("doc_id").alias("found_")).distinct()
+    found = keep(spark, found, "contaminated")
+    return docs.join(found, digest == F.col("found_"), "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

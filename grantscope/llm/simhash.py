@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.llm.components import connected
@@ -187,21 +187,31 @@ def near_duplicates(
     return prints.join(found, "print").select("doc_id", "print", "component_id")
 
 
-def keep_first(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """The documents without near duplicates: of each component, the smallest id stays.
+def keep_first(
+    spark: SparkSession,
+    docs: DataFrame,
+    text: str = "text",
+    key: str = "doc_id",
+    words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """The documents without near duplicates: of each component, the row with the smallest id stays.
 
-    Columns stay as they are. Of rows that share an id one stays.
+    Columns stay as they are. Only texts count: rows without id take part, and
+    rows that share an id but no text are documents of their own. Rows with an
+    id come before those without.
     """
-    groups = near_duplicates(spark, docs, **options)
-    key = options.get("key", "doc_id")
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_")).distinct()
-    once = Window.partitionBy("first_").orderBy("first_")
-    return (
-        docs.join(first, F.col(key) == F.col("first_"))
-        .withColumn("nth_", F.row_number().over(once))
-        .where("nth_ = 1")
-        .select(*[f"`{c}`" for c in docs.columns])
-    )
+    # Id and text name a row; rows equal in both are copies.
+    digest = F.coalesce(F.md5(F.col(text).cast("binary")), F.lit(""))
+    row = F.struct(F.col(key).isNull().alias("nameless"), F.col(key).alias("id"), digest.alias("digest"))
+    prints = docs.select(row.alias("row"), fingerprints(spark, F.col(text), words).alias("print"))
+    distinct = keep(spark, prints.groupBy("print").agg(F.min("row").alias("row")), "distinct")
+    distinct = distinct.withColumn("id", F.col("print"))
+    groups = connected(spark, keep(spark, link_fingerprints(spark, distinct, max_bits), "links"))
+    first = distinct.join(groups, "id", "left").groupBy(F.coalesce("component_id", "id")).agg(F.min("row").alias("row"))
+    first = first.select(F.col("row.id").alias("first_"), F.col("row.digest").alias("first_digest_"))
+    found = docs.join(first, F.col(key).eqNullSafe(F.col("first_")) & (digest == F.col("first_digest_")))
+    return found.dropDuplicates(["first_", "first_digest_"]).select(*[f"`{c}`" for c in docs.columns])
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -72,6 +72,18 @@ def test_fingerprints_and_groups_match_brute_force(spark, docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_missing_and_repeated_ids_lose_no_document(spark):
+    # Made-up texts.
+    other, third = "a completely different story about ships and harbours in winter", "nobody has read this third text yet"
+    rows = [(None, LONG), (None, other), (7, third), (7, LONG.upper()), (7, "one more text under a used id"), (8, third), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_first(spark, docs)
+    assert sorted(kept.collect(), key=str) == sorted([(7, LONG.upper()), (None, other), *rows[2:5:2]], key=str)
+    benchmark = spark.createDataFrame([(1, other), (2, third)], "item_id long, text string")
+    clean = decontaminate.drop_contaminated(spark, kept, benchmark)
+    assert sorted(r.text for r in clean.collect()) == sorted([LONG.upper(), rows[4][1]])
+
+
 def test_large_buckets_connect_all_close_fingerprints():
     draw = np.random.default_rng(1)
     prints = np.unique(draw.integers(0, 2**9, 200).astype(np.uint64))
