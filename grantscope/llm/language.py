@@ -14,7 +14,7 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantscope.llm.automata import run_lanes
@@ -47,17 +47,22 @@ def reference_texts(
 ) -> dict[str, bytes]:
     """A bounded sample of labelled text per language, the same on every run.
 
-    Documents are taken in the order of a hash of their key until
-    `reference_bytes` are reached. Rows without text or label are left out.
-    The share of rows looked at shrinks as a language grows, so what reaches
+    Documents are taken in the order of a hash of their key and text until
+    `reference_bytes` are reached; rows equal in both count once. Of a long text
+    a piece is taken whose place the hash decides, so that common openings do not
+    stand for a language. Rows without text or label are left out. What reaches
     the session is bounded by the number of languages, not by the corpus.
     """
+    draw = F.xxhash64(F.col(key).cast("string"), F.col(text))
+    places = F.greatest(F.char_length(text) - REFERENCE_PIECE, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64(draw), places).cast("int") + 1
     rows = labelled.select(
         F.col(lang).alias("lang"),
-        F.substring(F.col(text), 1, REFERENCE_PIECE).alias("text"),
-        F.xxhash64(F.col(key).cast("string")).alias("draw"),
+        F.col(text).substr(start, F.lit(REFERENCE_PIECE)).alias("text"),
+        draw.alias("draw"),
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    totals = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).collect()
+    sizes = rows.groupBy("lang", "draw").agg(F.max(F.length("text")).alias("chars"))
+    totals = sizes.groupBy("lang").agg(F.sum("chars").alias("chars")).collect()
     if not totals:
         return {}
     # Four times the wanted amount is expected to fall under the threshold.
@@ -65,7 +70,10 @@ def reference_texts(
         *[F.lit(x) for t in totals for x in (t.lang, min(1.0, 4 * reference_bytes / t.chars))]
     )
     threshold = (share[F.col("lang")] * F.lit(float(2**63))).cast("double")
-    near = rows.where(F.abs(F.col("draw").cast("double")) <= threshold).collect()
+    near = rows.where(F.abs(F.col("draw").cast("double")) <= threshold).dropDuplicates(["lang", "draw"])
+    before = Window.partitionBy("lang").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.sum(F.length("text")).over(before), F.lit(0))
+    near = near.withColumn("taken", taken).where(F.col("taken") < reference_bytes).collect()
     found: dict[str, list[bytes]] = {}
     size: dict[str, int] = {}
     for row in sorted(near, key=lambda r: (r.lang, r.draw, r.text)):

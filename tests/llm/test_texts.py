@@ -205,6 +205,20 @@ def test_languages_are_told_apart(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 90 else "und") for r in found)
 
 
+def test_references_are_bounded_without_ids_and_not_made_of_openings(spark):
+    # Made-up texts that share a long opening.
+    opening = "licence " * 300
+    texts = [opening + " ".join(f"word{chr(97 + (i * k) % 26)}{chr(97 + k % 26)}" for k in range(3000)) for i in range(60)]
+    docs = spark.createDataFrame([(None, t, "aa") for t in texts * 3], "doc_id long, text string, lang string")
+    sent = []
+    collect = type(docs).collect
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(docs), "collect", lambda frame: sent.append(collect(frame)) or sent[-1])
+        found = language.reference_texts(docs, reference_bytes=10_000)
+    assert len(found["aa"]) == 10_000 and found["aa"].count(b"licence") < 600
+    assert max(map(len, sent)) <= 5
+
+
 def test_packing_places_every_token_once(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.tokenise(spark, docs, path, limit=64)
