@@ -4,7 +4,8 @@ Only suffixes that start a rise after a fall are sorted by comparison. From
 their order the falling suffixes follow in one scan over the bytes in ascending
 order, and the rising ones in one descending scan: a suffix that has its turn
 puts its predecessor at the end of the queue of that predecessor's first byte.
-The queues are files, so memory holds one byte's suffixes at a time.
+The queues are files. The text, the names and the finished order stay in memory,
+so a text must fit there together with several positions per byte.
 """
 
 from __future__ import annotations
