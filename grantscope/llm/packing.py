@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import bisect
 import os
-import struct
 from collections import Counter
 
 import numpy as np
@@ -21,49 +20,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantscope.llm.frames import keep, read_table
+from grantscope.llm.tokens import WordTexts, token_pieces
 from grantscope.session import ship_package
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-#: Tokenised words remembered per worker before starting afresh.
-REMEMBERED_WORDS = 1_000_000
 PATTERN_PIECES = 4
 FIT_SWEEPS = 12
 
 
-class KnownWords(dict):
-    """Token ids by word, as packed bytes, filled in as words turn up.
-
-    ASCII capitals are lowered first, as the tokenizer would do itself, to meet
-    fewer distinct words.
-    """
-
-    def __init__(self, tokenizer_path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]  # tokens never span letters and marks
-        else:
-            ids = self.pack(word.decode("utf-8", "replace"))
-        self[word] = ids
-        return ids
-
-    def pack(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, text: str) -> bytes:
-        if "<|" in text:  # may name a special token, whose capitals count
-            return self.pack(text)
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        words = text.encode("utf-8", "replace").lower().split()
-        return b"".join(map(self.__getitem__, words))
-
-
 def tokenise(
     spark: SparkSession,
     docs: DataFrame,
@@ -76,24 +41,10 @@ def tokenise(
 
     `ids` holds the piece's token ids as little-endian unsigned 32-bit numbers.
     The text's ids are followed by `end_id`; a null text counts as empty. Only
-    documents above `limit` are cut. The tokenizer must drop white space and
-    case, so that words can be tokenised one by one and remembered.
+    documents above `limit` are cut. The tokenizer must drop white space and case.
     """
-    ship_package(spark)
-    words: list[KnownWords] = []
-    tail = np.uint32(end_id).astype("<u4").tobytes()
-
-    @F.pandas_udf("array<binary>")
-    def cut(column: pd.Series) -> pd.Series:
-        if not words:
-            words.append(KnownWords(tokenizer_path))
-        known, out = words[0], []
-        for value in column:
-            ids = known.encode(value or "") + tail
-            out.append([ids[i : i + 4 * limit] for i in range(0, len(ids), 4 * limit)])
-        return pd.Series(out)
-
-    pieces = docs.select(F.col("doc_id"), F.posexplode(cut(F.col(text))).alias("piece", "ids"))
+    cut = token_pieces(spark, F.col(text), tokenizer_path, WordTexts, limit, end_id)
+    pieces = docs.select(F.col("doc_id"), F.posexplode(cut).alias("piece", "ids"))
     return pieces.select(
         "doc_id",
         "piece",
@@ -203,6 +154,28 @@ def best_fit(histogram: dict[int, int], limit: int) -> list[tuple[tuple[int, ...
     return done + [item for items in groups.values() for item in items]
 
 
+def rank_within_length(spark: SparkSession, pieces: DataFrame) -> DataFrame:
+    """Add `rank_`, which numbers the pieces of each length from 0.
+
+    Pieces are ranked in slices, so that a common length is shared out. Equal
+    rows are interchangeable; any others keep their ranks when a task is repeated.
+    """
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = pieces.withColumn("hash_", F.xxhash64(*[F.col(f"`{c}`") for c in pieces.columns]))
+    sliced = sliced.withColumn("slice_", F.pmod("hash_", F.lit(slices)))
+    before = sliced.groupBy("length", "slice_").count().select(
+        F.col("length").alias("length_"),
+        F.col("slice_").alias("of_"),
+        (F.sum("count").over(Window.partitionBy("length").orderBy("slice_")) - F.col("count"))
+        .alias("before_"),
+    )
+    within = Window.partitionBy("length", "slice_").orderBy("hash_", "doc_id", "piece")
+    ranked = sliced.withColumn("rank_", F.row_number().over(within).cast("long") - 1).join(
+        before, (F.col("length") == F.col("length_")) & (F.col("slice_") == F.col("of_"))
+    )
+    return ranked.withColumn("rank_", F.col("rank_") + F.col("before_")).select(*pieces.columns, "rank_")
+
+
 def pack(spark: SparkSession, pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add sequence_id and offset to pieces that have doc_id, piece and length.
 
@@ -235,22 +208,10 @@ def pack(spark: SparkSession, pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -
         at = np.searchsorted(keys, (length.to_numpy() << 40) + rank.to_numpy(), side="right") - 1
         return pd.DataFrame({"sequence_id": bases[at] + rank.to_numpy(), "offset": offsets[at]})
 
-    # Rank among pieces of one length, in slices so that a common length is shared out.
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = pieces.withColumn("slice_", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)))
-    before = sliced.groupBy("length", "slice_").count().select(
-        F.col("length").alias("length_"),
-        F.col("slice_").alias("of_"),
-        (F.sum("count").over(Window.partitionBy("length").orderBy("slice_")) - F.col("count"))
-        .alias("before_"),
-    )
-    within = Window.partitionBy("length", "slice_").orderBy("doc_id", "piece")
-    ranked = sliced.withColumn("rank_", F.row_number().over(within).cast("long") - 1).join(
-        before, (F.col("length") == F.col("length_")) & (F.col("slice_") == F.col("of_"))
-    )
+    ranked = rank_within_length(spark, pieces)
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     return ranked.select(
-        *kept, place("length", F.col("rank_") + F.col("before_")).alias("place_")
+        *kept, place("length", "rank_").alias("place_")
     ).select(*kept, "place_.*")
 
 
