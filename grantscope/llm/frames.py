@@ -1,10 +1,13 @@
-"""Reading corpus tables and keeping intermediate tables where executors share them."""
+"""Reading corpus tables, keeping intermediate tables where executors share them, and columns of vectors."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantscope.session import checkpoint_dir
 
@@ -24,3 +27,33 @@ def keep(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def binary_rows(values: np.ndarray) -> pa.Array:
+    """A binary column that holds the bytes of each row of a matrix."""
+    size = values.shape[1] * values.itemsize
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * size
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(values), buffers)
+
+
+def matrix(column: pa.Array, kind: str) -> np.ndarray:
+    """The matrix whose rows a binary column without nulls holds."""
+    if len(column) == 0:
+        return np.empty((0, 0), kind)
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    return data.view(kind).reshape(len(column), -1)
+
+
+def finite(vector: Column) -> Column:
+    """True for vectors without null, infinite or undefined components; false for null and empty ones."""
+    whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    return F.coalesce(whole & (F.size(vector) > 0), F.lit(False))
+
+
+def common_size(vectors: DataFrame, vector: str) -> int | None:
+    """The length that most vectors have, the larger one of ties; None for an empty table."""
+    size = F.size(vector).alias("size")
+    first = vectors.groupBy(size).count().orderBy(F.desc("count"), F.desc("size")).first()
+    return None if first is None else first["size"]
