@@ -1,31 +1,49 @@
 """Surrogate ids for appended rows.
 
 New ids are the current maximum plus a dense 1-based rank of the new rows in
-a given order. The rank is a running count taken by the skew-safe ordered
-scan over a single group, so numbering a large batch never funnels it through
-one task the way a global `row_number()` window would.
+a given order. The rows are range-partitioned and sorted by that order, each
+task numbers its own rows, and the number of rows in the tasks before it is
+added. A large batch never passes through one task, as it would with a global
+`row_number()`, and every value stays a 64-bit integer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantscope.operators.sequence import grouped_scan
+from grantscope.session import checkpoint_dir
+
+# monotonically_increasing_id keeps the partition number above this many bits.
+ROW_BITS = 33
 
 
 def dense_rank_in_order(df: DataFrame, order: Sequence[str], out_col: str) -> DataFrame:
     """`df` with `out_col` = 1, 2, 3 ... following `order` (a unique key)."""
-    ranked = grouped_scan(
-        df.withColumn("_all", F.lit(0)).withColumn("_one", F.lit(1)),
-        ["_all"],
-        [(c, True) for c in order],
-        sum_col="_one",
-        sum_out=out_col,
+    checkpoint_dir(df.sparkSession)
+    # Checkpointed, so that the numbers and the counts come from one execution.
+    placed = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    task = F.shiftright("_place", ROW_BITS)
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per task, however many rows were numbered.
+    starts = (
+        placed.groupBy(task.alias("_task"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_task", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    )
+    in_task = F.col("_place").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return (
+        placed.join(F.broadcast(starts), task == F.col("_task"))
+        .withColumn(out_col, F.col("_before") + in_task + 1)
+        .drop("_place", "_task", "_before")
     )
-    return ranked.drop("_all", "_one")
 
 
 def max_id(df: DataFrame, column: str) -> Column:
@@ -33,11 +51,7 @@ def max_id(df: DataFrame, column: str) -> Column:
     return F.coalesce(df.agg(F.max(column)).scalar(), F.lit(0).cast("long"))
 
 
-def append_with_ids(
-    table: DataFrame, rows: DataFrame, id_col: str, order: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Give `rows` new ids above every id of `table` (dense, in `order`) and
-    return (table with the rows appended, the rows with their ids)."""
+def with_new_ids(table: DataFrame, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """`rows` with `key` set to new ids above every id of `table`, without gaps, in `order`."""
     ranked = dense_rank_in_order(rows, order, "_rank")
-    added = ranked.withColumn(id_col, max_id(table, id_col) + F.col("_rank")).drop("_rank")
-    return table.unionByName(added.select(*table.columns)), added
+    return ranked.withColumn(key, max_id(table, key) + F.col("_rank")).drop("_rank")

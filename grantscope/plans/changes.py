@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.plans.common import as_tables
@@ -130,6 +130,58 @@ def merge_contract_changes(source, root=None, out: str | None = None) -> DataFra
     return merged
 
 
+HISTORY_COLUMNS = ("contract_id", "version", "change_id", *CONTRACT_COLUMNS[1:], "valid_from", "valid_to")
+
+
+def states_of_contracts(contracts: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Every state each contract has had, numbered from 1, with the time it held.
+
+    The exported row comes first, then the accepted changes by `changed_at`,
+    ties by `change_id`. Contracts that no change touches have one state and
+    are neither shuffled nor sorted.
+    """
+    touched = accepted.select("contract_id").distinct()
+    exported = contracts.select(
+        *CONTRACT_COLUMNS,
+        F.lit(None).cast("long").alias("change_id"),
+        F.lit(None).cast("timestamp").alias("valid_from"),
+    )
+    changed = accepted.select(*CONTRACT_COLUMNS, "change_id", F.col("changed_at").alias("valid_from"))
+    in_order = Window.partitionBy("contract_id").orderBy(
+        F.col("valid_from").asc_nulls_first(), F.col("change_id").asc_nulls_first()
+    )
+    several = (
+        exported.join(touched, "contract_id", "left_semi")
+        .unionByName(changed)
+        .withColumn("version", F.row_number().over(in_order))
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+    )
+    single = (
+        exported.join(touched, "contract_id", "left_anti")
+        .withColumn("version", F.lit(1))
+        .withColumn("valid_to", F.lit(None).cast("timestamp"))
+    )
+    return single.select(*HISTORY_COLUMNS).unionByName(several.select(*HISTORY_COLUMNS))
+
+
+def contract_history(source, root=None, out: str | None = None) -> DataFrame:
+    """Write every state of every contract as a table and return it as written.
+
+    A change counts from `changed_at`, however late it arrives, and once,
+    however often it is delivered. The last state of each contract is its row
+    in the table that `merge_contract_changes` gives. `valid_from` is null for
+    the exported row, `valid_to` for the state that still holds."""
+    t = as_tables(source, root)
+    store = DatasetStore(t.spark, out or output_root(t.spark, "contract_history"))
+    version = new_version()
+    checkpoint_dir(t.spark)
+    accepted = judge_changes(t).filter(F.col("reason").isNull()).checkpoint()
+    path = store.write(states_of_contracts(t.contract, accepted), version, "contract_history")
+    history = t.spark.read.parquet(path)
+    store.commit(version, {"contract_history": history.count()})
+    return history
+
+
 # Reference SQL (DuckDB, views named after the tables); tests compare the
 # jobs above with it.
 
@@ -178,3 +230,19 @@ UNION ALL
 SELECT contract_id, researcher_id, project_id, scholarship_id, signed_on, expires_on, link_type
 FROM winners WHERE rn = 1
 """
+
+CONTRACT_HISTORY_SQL = _JUDGED_CHANGES_SQL + """
+, states AS (
+    SELECT contract_id, NULL AS change_id, researcher_id, project_id, scholarship_id, signed_on, expires_on,
+           link_type, NULL AS valid_from
+    FROM contract
+    UNION ALL
+    SELECT contract_id, change_id, researcher_id, project_id, scholarship_id, signed_on, expires_on,
+           link_type, CAST(changed_at AS TIMESTAMP)
+    FROM judged WHERE reason IS NULL
+)
+SELECT contract_id, ROW_NUMBER() OVER w AS version, change_id, researcher_id, project_id, scholarship_id,
+       signed_on, expires_on, link_type, valid_from, LEAD(valid_from) OVER w AS valid_to
+FROM states
+WINDOW w AS (PARTITION BY contract_id ORDER BY valid_from NULLS FIRST, change_id NULLS FIRST)
+"""

@@ -6,14 +6,12 @@ publications and 2,000 reports. Every value is a function of (seed, table,
 row number) through a hash, so the output does not depend on partitioning
 and a rerun with the same seed is identical. Pairs that must be distinct
 (funder-project funding, project-report numbers) are drawn by mapping row
-numbers through a seeded affine permutation of all pair numbers, so no cross
-product is ever built.
+numbers to shuffled pairs one to one, so no cross product is ever built.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,18 +47,19 @@ def _pick(seed: int, salt: str, i: Column, n: int) -> Column:
     return F.floor(_uniform(seed, salt, i) * n).cast("long")
 
 
-def _coprime_step(n: int, seed: int) -> int:
-    step = (seed * 2654435761 + 40503) % n or 1
-    while math.gcd(step, n) != 1:
-        step += 1
-    return step
+def shuffled_pairs(i: Column, left: int, right: int, seed: int, salt: str) -> tuple[Column, Column]:
+    """Row number i in [0, left * right) as a pair (l, r) with l < left and r < right.
 
-
-def _permuted(i: Column, n: int, seed: int, salt: int) -> Column:
-    """Row number i mapped through a bijection of [0, n): distinct for distinct i."""
-    a = _coprime_step(n, seed + salt)
-    b = (seed * 97 + salt * 31) % n
-    return F.pmod(i * F.lit(a) + F.lit(b), F.lit(n))
+    Distinct numbers give distinct pairs: the number is split into its two
+    parts, and each part in turn is shifted by a hash of the other, which can
+    always be undone. No value exceeds twice `left` or `right`, so nothing
+    overflows however many pairs there are.
+    """
+    l, r = F.pmod(i, F.lit(left)), F.call_function("div", i, F.lit(left))
+    for turn in range(4):
+        r = F.pmod(r + F.pmod(F.xxhash64(F.lit(seed), F.lit(f"{salt}r{turn}"), l), F.lit(right)), F.lit(right))
+        l = F.pmod(l + F.pmod(F.xxhash64(F.lit(seed), F.lit(f"{salt}l{turn}"), r), F.lit(left)), F.lit(left))
+    return l, r
 
 
 def _width(base: int, count: int) -> int:
@@ -100,40 +99,31 @@ def generate_tables(spark: SparkSession, scale: float = 1.0, seed: int = 42, as_
         F.concat(F.lit("Sobrenome"), i.cast("string")).alias("last_name"),
     )
     k = (F.pmod(i, F.lit(3)) + 1).cast("int")
+    # The project of scholarship number i, also when a contract holding it asks.
+    owner = _pick(seed, "s_project", i, n["project"]) + 1
     scholarship = rows(n["scholarship"]).select(
         i.alias("scholarship_id"),
-        (_pick(seed, "s_project", i, n["project"]) + 1).alias("project_id"),
+        owner.alias("project_id"),
         F.element_at(F.array(*[F.lit(a).cast("decimal(10,2)") for _, a in CATEGORIES]), k).alias("amount"),
         F.element_at(F.array(*[F.lit(c) for c, _ in CATEGORIES]), k).alias("category"),
         F.concat(F.lit("PROC-"), F.lpad(i.cast("string"), _width(8, n["scholarship"]), "0")).alias("process_no"),
     )
     paid_rows = min(n["contract"] // 2, n["scholarship"])
-    base_contracts = rows(n["contract"]).select(
+    contract = rows(n["contract"]).select(
         i.alias("contract_id"),
         (_pick(seed, "c_researcher", i, n["researcher"]) + 1).alias("researcher_id"),
         F.when(i <= paid_rows, i).alias("scholarship_id"),
-        (_pick(seed, "c_project", i, n["project"]) + 1).alias("_random_project"),
+        F.when(i <= paid_rows, owner).otherwise(_pick(seed, "c_project", i, n["project"]) + 1).alias("project_id"),
         F.date_sub(day, (F.lit(180) + _pick(seed, "c_signed", i, 500)).cast("int")).alias("signed_on"),
         F.date_add(day, _pick(seed, "c_expires", i, 500).cast("int")).alias("expires_on"),
-    )
-    owners = scholarship.select("scholarship_id", F.col("project_id").alias("_owner"))
-    contract = base_contracts.join(owners, "scholarship_id", "left").select(
-        "contract_id",
-        "researcher_id",
-        F.coalesce(F.col("_owner"), F.col("_random_project")).alias("project_id"),
-        "scholarship_id",
-        "signed_on",
-        "expires_on",
-        F.when(F.col("scholarship_id").isNotNull(), F.lit("Bolsista")).otherwise(F.lit("Voluntário")).alias(
-            "link_type"
-        ),
+        F.when(i <= paid_rows, F.lit("Bolsista")).otherwise(F.lit("Voluntário")).alias("link_type"),
     )
     pairs = n["funder"] * n["project"]
     funding_rows = min(n["funding"], pairs)
-    pair = _permuted(i - 1, pairs, seed, 1)
+    paying, paid = shuffled_pairs(i - 1, n["funder"], n["project"], seed, "funding")
     funding = rows(funding_rows).select(
-        (F.floor(pair / n["project"]) + 1).cast("long").alias("funder_id"),
-        (F.pmod(pair, F.lit(n["project"])) + 1).cast("long").alias("project_id"),
+        (paying + 1).alias("funder_id"),
+        (paid + 1).alias("project_id"),
         (F.lit(10000) + _pick(seed, "fu_amount", i, 49_000_001) / 100).cast("decimal(10,2)").alias("amount"),
     )
     publication = rows(n["publication"]).select(
@@ -145,10 +135,10 @@ def generate_tables(spark: SparkSession, scale: float = 1.0, seed: int = 42, as_
     )
     slots = n["project"] * 3
     report_rows = min(n["report"], slots)
-    slot = _permuted(i - 1, slots, seed, 2)
+    number, reporting = shuffled_pairs(i - 1, 3, n["project"], seed, "report")
     report = rows(report_rows).select(
-        (F.floor(slot / 3) + 1).cast("long").alias("project_id"),
-        (F.pmod(slot, F.lit(3)) + 1).cast("int").alias("seq"),
+        (reporting + 1).alias("project_id"),
+        (number + 1).alias("seq"),
         F.date_sub(day, _pick(seed, "r_date", i, 300).cast("int")).alias("submitted_on"),
         F.concat(F.lit("Relatório de atividades número "), i.cast("string")).alias("body"),
     )

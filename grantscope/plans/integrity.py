@@ -125,8 +125,9 @@ def check_not_null(source, root=None, tables=None) -> DataFrame:
 
 
 def check_type_bounds(source, root=None, tables=None) -> DataFrame:
-    """Text longer than its declared limit, and money outside decimal(10,2)."""
-    t = as_tables(source, root)
+    """Text longer than its declared limit, and money outside decimal(10,2),
+    whatever decimal type the files hold it in."""
+    t = as_tables(source, root).with_stored_money()
     chosen = _chosen(tables)
     names = [n for n in ENTITY_TABLES if n in chosen and (n in TEXT_LIMITS or n in MONEY_COLUMNS)]
     return _union([_empty(t.spark)] + [_violations(t[name], name, type_bound_checks(name)) for name in names])
@@ -232,7 +233,7 @@ def integrity_violations(source, root=None, tables=None, rules=None) -> DataFram
     scholarship-project rules, in one listing; with `tables`, only the rules
     that read one of the named tables, and with `rules`, only those rules
     (names as in `RULES`)."""
-    t = as_tables(source, root)
+    t = as_tables(source, root).with_stored_money()
     chosen = _chosen(tables)
     wanted = set(RULES) if rules is None else set(rules)
     rule = check_scholarship_project(t).select(

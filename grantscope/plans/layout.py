@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.text import lower_is
 from grantscope.functions.vocabulary import LINK_STIPEND, PUBLIC_FUNDER
 from grantscope.plans.common import as_tables
+from grantscope.schema import SCHEMAS
 from grantscope.session import output_root
 from grantscope.sources.store import new_version
 
@@ -60,7 +61,9 @@ def layout_bucketed(source, root=None, n: int = 16, out: str | None = None, data
     for dataset, table, key in BUCKETED:
         name = f"{database}.{dataset}_{suffix}"
         (
+            # Dealt by the hash the buckets use, so each bucket is one file.
             t[table]
+            .repartition(n, key)
             .write.mode("errorifexists")
             .bucketBy(n, key)
             .sortBy(key)
@@ -94,21 +97,54 @@ def layout_composite_sorted(source, root=None, out: str | None = None) -> DataFr
     return spark.createDataFrame(rows, LAYOUT_SCHEMA)
 
 
+def write_by_expiry(contracts: DataFrame, base: str) -> DataFrame:
+    """Write contracts clustered by expiry under `base`, and list what each file holds.
+
+    The list (`contract_by_expiry_files`) has one row per file with its first
+    and last signing and expiry dates, for `contracts_by_expiry` to choose
+    files by. Returns the contracts as written."""
+    spark = contracts.sparkSession
+    path = os.path.join(base, "contract_by_expiry")
+    (
+        contracts.repartitionByRange("expires_on", "contract_id")
+        .sortWithinPartitions("expires_on", "contract_id")
+        .write.mode("errorifexists")
+        .parquet(path)
+    )
+    written = spark.read.schema(contracts.schema).parquet(path)
+    (
+        written.groupBy(F.col("_metadata.file_name").alias("file"))
+        .agg(
+            F.min("signed_on").alias("first_signed"),
+            F.max("signed_on").alias("last_signed"),
+            F.min("expires_on").alias("first_expiry"),
+            F.max("expires_on").alias("last_expiry"),
+        )
+        .coalesce(1)
+        .write.mode("errorifexists")
+        .parquet(os.path.join(base, "contract_by_expiry_files"))
+    )
+    return written
+
+
+def contracts_by_expiry(spark, base: str, files: Column) -> DataFrame:
+    """Contracts from the layout at `base`, reading only the files for which `files` holds."""
+    listed = spark.read.parquet(os.path.join(base, "contract_by_expiry_files"))
+    chosen = [r["file"] for r in listed.filter(files).select("file").collect()]
+    paths = [os.path.join(base, "contract_by_expiry", name) for name in chosen]
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS["contract"])
+    return spark.read.schema(SCHEMAS["contract"]).parquet(*paths)
+
+
 def layout_date_clustered(source, root=None, out: str | None = None) -> DataFrame:
     """Write contracts range-partitioned and sorted by expiry: file ranges of
     expires_on meet at most at their ends, so a date-range filter skips files
     by their Parquet statistics. The contract id completes the range key, so
     a date shared by a great many contracts is split over several files."""
     t = as_tables(source, root)
-    spark = t.spark
-    path = os.path.join(_base(spark, out, "layout_date_clustered"), "contract_by_expiry")
-    (
-        t.contract.repartitionByRange("expires_on", "contract_id")
-        .sortWithinPartitions("expires_on", "contract_id")
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
-    return spark.createDataFrame([("contract_by_expiry", spark.read.parquet(path).count())], LAYOUT_SCHEMA)
+    written = write_by_expiry(t.contract, _base(t.spark, out, "layout_date_clustered"))
+    return t.spark.createDataFrame([("contract_by_expiry", written.count())], LAYOUT_SCHEMA)
 
 
 HOT_SUBSETS = (

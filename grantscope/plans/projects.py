@@ -407,20 +407,6 @@ SELECT p.project_id, p.title, per.contracts,
 FROM project p JOIN per ON per.project_id = p.project_id
 """
 
-VOLUNTEER_SHARE_SQL = """
-WITH per AS (
-    SELECT c.project_id,
-           COUNT(DISTINCT c.researcher_id) AS researchers,
-           COUNT(DISTINCT c.researcher_id) FILTER (WHERE c.scholarship_id IS NULL) AS volunteers
-    FROM contract c GROUP BY c.project_id
-)
-SELECT p.project_id, p.title, per.researchers, per.volunteers,
-       CAST(CAST((2 * CAST(per.volunteers AS HUGEINT) * 10000 + per.researchers)
-                 // (2 * per.researchers) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS pct
-FROM project p JOIN per ON per.project_id = p.project_id
-WHERE per.volunteers >= 1
-"""
-
 UNDERREPORTED_SQL = """
 WITH counts AS (
     SELECT p.project_id, p.title,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from grantscope.operators.summaries import (
     researcher_names,
 )
 from grantscope.plans.common import as_tables, date_param
+from grantscope.plans.layout import contracts_by_expiry, write_by_expiry
+from grantscope.session import output_root
+from grantscope.sources.store import new_version
 
 
 def _titles(t):
@@ -334,8 +340,12 @@ def quick_renewals(source, root=None, min_gap: int = 0, max_gap: int = 30) -> Da
     signing date, ties by contract id), among contracts matched to their
     researcher and project. Gap ascending."""
     t = as_tables(source, root)
+    return _renewals(t, t.contract, min_gap, max_gap).orderBy("gap_days", "contract_id")
+
+
+def _renewals(t, contracts: DataFrame, min_gap: int, max_gap: int) -> DataFrame:
     matched = (
-        t.contract.select("contract_id", "researcher_id", "project_id", "signed_on", "expires_on")
+        contracts.select("contract_id", "researcher_id", "project_id", "signed_on", "expires_on")
         .join(_titles(t), "project_id", "inner")
         .join(t.researcher.select("researcher_id", "first_name"), "researcher_id", "inner")
     )
@@ -355,6 +365,49 @@ def quick_renewals(source, root=None, min_gap: int = 0, max_gap: int = 30) -> Da
             F.col("signed_on").alias("current_start"),
             "gap_days",
         )
+    )
+
+
+def quick_renewals_windowed(
+    source,
+    root=None,
+    signed_from: dt.date | str = "2023-01-01",
+    signed_to: dt.date | str = "2023-12-31",
+    min_gap: int = 0,
+    max_gap: int = 30,
+    layout: str | None = None,
+) -> DataFrame:
+    """The quick renewals signed from `signed_from` to `signed_to`, inclusive.
+
+    Contracts are read from `layout`, a folder written by
+    `layout_date_clustered`; without one, the current contracts are clustered
+    first. Only files that can matter are read:
+
+    - A previous contract inside the gap expired within known days. The files
+      clustered around those days give the earliest signing date of any.
+    - Between it and a renewal in the window, every contract of the researcher
+      counts, whatever its expiry. All were signed from that date on and by
+      `signed_to`, so files with no signing date in that range are skipped.
+
+    A contract whose true predecessor was signed earlier finds none here, and
+    is no quick renewal either.
+    """
+    t = as_tables(source, root)
+    if layout is None:
+        layout = os.path.join(output_root(t.spark, "quick_renewals_windowed"), new_version())
+        write_by_expiry(t.contract, layout)
+    first, last = (dt.date.fromisoformat(d) if isinstance(d, str) else d for d in (signed_from, signed_to))
+    ended = (F.lit(first - dt.timedelta(days=max_gap)), F.lit(last - dt.timedelta(days=min_gap)))
+    previous = contracts_by_expiry(
+        t.spark, layout, (F.col("last_expiry") >= ended[0]) & (F.col("first_expiry") <= ended[1])
+    ).filter(F.col("expires_on").between(*ended) & (F.col("signed_on") <= F.lit(last)))
+    since = previous.agg(F.least(F.min("signed_on"), F.lit(first))).first()[0]
+    contracts = contracts_by_expiry(
+        t.spark, layout, (F.col("last_signed") >= F.lit(since)) & (F.col("first_signed") <= F.lit(last))
+    ).filter(F.col("signed_on").between(F.lit(since), F.lit(last)))
+    return (
+        _renewals(t, contracts, min_gap, max_gap)
+        .filter(F.col("current_start") >= F.lit(first))
         .orderBy("gap_days", "contract_id")
     )
 
@@ -410,31 +463,6 @@ GROUP BY r.researcher_id, r.first_name, r.last_name
 HAVING COUNT(DISTINCT c.project_id) > 1
 """
 
-IN_COFUNDED_PROJECTS_SQL = """
-WITH cof AS (
-    SELECT project_id FROM funding GROUP BY project_id HAVING COUNT(DISTINCT funder_id) > 1
-)
-SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name,
-       COUNT(DISTINCT c.project_id) AS projects
-FROM researcher r JOIN contract c ON c.researcher_id = r.researcher_id
-WHERE c.project_id IN (SELECT project_id FROM cof)
-GROUP BY r.researcher_id, r.first_name, r.last_name
-"""
-
-IN_COFUNDED_NONPRIVATE_SQL = """
-WITH q AS (
-    SELECT fu.project_id FROM funding fu JOIN funder f ON f.funder_id = fu.funder_id
-    GROUP BY fu.project_id
-    HAVING COUNT(DISTINCT fu.funder_id) > 1
-       AND COUNT(*) FILTER (WHERE lower(f.funder_type) = 'privado') = 0
-)
-SELECT r.researcher_id, r.first_name || ' ' || r.last_name AS full_name,
-       COUNT(DISTINCT c.project_id) AS projects
-FROM researcher r JOIN contract c ON c.researcher_id = r.researcher_id
-WHERE c.project_id IN (SELECT project_id FROM q)
-GROUP BY r.researcher_id, r.first_name, r.last_name
-"""
-
 ABOVE_DEGREE_MEAN_SQL = """
 WITH allc AS (SELECT researcher_id, COUNT(*) AS n FROM contract GROUP BY researcher_id),
 matched AS (
@@ -451,17 +479,3 @@ JOIN matched m ON m.researcher_id = r.researcher_id
 JOIN deg ON deg.degree = r.degree
 WHERE m.contracts * deg.holders > deg.total
 """
-
-QUICK_RENEWALS_SQL = """
-WITH m AS (
-    SELECT c.contract_id, c.researcher_id, r.first_name, p.title, c.signed_on,
-           LAG(c.expires_on) OVER (PARTITION BY c.researcher_id ORDER BY c.signed_on, c.contract_id) AS previous_end
-    FROM contract c
-    JOIN researcher r ON r.researcher_id = c.researcher_id
-    JOIN project p ON p.project_id = c.project_id
-)
-SELECT contract_id, researcher_id, first_name, title, previous_end, signed_on AS current_start,
-       CAST(date_diff('day', previous_end, signed_on) AS INTEGER) AS gap_days
-FROM m
-WHERE previous_end IS NOT NULL AND date_diff('day', previous_end, signed_on) BETWEEN 0 AND 30
-"""

@@ -39,6 +39,20 @@ def compute_results(tables, names) -> dict[str, DataFrame]:
     return {name: STORED_RESULTS[name](tables) for name in names}
 
 
+def publish_changes(wh: Warehouse, tables: dict, extra: dict, note: str) -> dict[str, DataFrame]:
+    """Write changed tables, what they make stale and `extra` as one version.
+
+    Stored results are computed from the tables as written, so that no changed
+    table is worked out twice.
+    """
+    current = wh.tables()
+    return wh.publish(
+        tables | extra, note=note,
+        then=lambda written: compute_results(
+            current.replace(**{name: written[name] for name in tables}), stale_results(tables)),
+    )
+
+
 def materialize(source, root=None, name: str = "annual_funding", warehouse: str | None = None) -> DataFrame:
     """Compute one stored result from the current tables and store it."""
     wh = Warehouse.shared(as_tables(source, root), warehouse)

@@ -24,11 +24,12 @@ from grantscope.functions.vocabulary import (
     LINK_PROMOTED,
     LINK_STIPEND,
 )
-from grantscope.operators.ids import dense_rank_in_order, max_id
+from grantscope.operators.ids import dense_rank_in_order, max_id, with_new_ids
 from grantscope.operators.sequence import grouped_scan
 from grantscope.plans.common import as_tables, date_param
+from grantscope.plans.duplicates import plan_merge
 from grantscope.plans.integrity import new_violations
-from grantscope.plans.storage import compute_results, stale_results
+from grantscope.plans.storage import publish_changes
 from grantscope.schema import SCHEMAS, TEXT_LIMITS
 from grantscope.session import checkpoint_dir
 from grantscope.sources.warehouse import Warehouse
@@ -53,24 +54,10 @@ def _apply_requests(wh: Warehouse, outcome_name: str, requests: DataFrame, plan,
     if before is None or not pending.isEmpty():
         outcome, tables = plan(wh.tables(), pending, as_of)
         outcomes = outcome if before is None else before.unionByName(outcome)
-        before = _publish(wh, tables, {outcome_name: outcomes}, outcome_name)[outcome_name]
+        before = publish_changes(wh, tables, {outcome_name: outcomes}, outcome_name)[outcome_name]
     return before.join(requests.select("request_id").distinct(), "request_id", "left_semi")
 
 
-def _publish(wh: Warehouse, tables: dict, extra: dict, note: str) -> dict:
-    """Write changed tables, what they make stale and `extra` as one version.
-
-    Stored results are computed from the tables as written, so that no changed
-    table is worked out twice.
-    """
-    current = wh.tables()
-    return wh.publish(
-        tables | extra, note=note,
-        then=lambda written: compute_results(
-            current.replace(**{name: written[name] for name in tables}), stale_results(tables)),
-    )
-
-
 def _join_non_null(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Left join on a nullable key without sending every null-key row to one
     partition: rows with a null key skip the join."""
@@ -337,29 +324,6 @@ def close_projects(
     return _apply_requests(wh, "closure_outcome", requests, plan_closures, as_of)
 
 
-def apply_all_or_nothing(
-    source, root=None, as_of="2025-07-01", requests: DataFrame | None = None, warehouse: str | None = None
-) -> DataFrame:
-    """Close a batch of projects as one transaction.
-
-    No request is refused on its own. The changed tables are audited first and
-    published together only when they add no integrity violation. Otherwise
-    nothing is published and every added violation is returned, as often as it
-    was added: table_name, rule, column_name, row_key.
-    """
-    t = as_tables(source, root)
-    wh = Warehouse.open(t, warehouse, "apply_all_or_nothing")
-    current = wh.tables()
-    requests = (requests if requests is not None else t.closure_batch).distinct()
-    _, tables = plan_closures(current, requests, as_of, refuse=False)
-    checkpoint_dir(t.spark)
-    tables = {name: table.checkpoint() for name, table in tables.items()}
-    added = new_violations(current, current.replace(**tables), tables).checkpoint()
-    if added.isEmpty():
-        _publish(wh, tables, {}, "apply_all_or_nothing")
-    return added
-
-
 def budget_rows(t) -> DataFrame:
     """One project-total scholarship row per project with held scholarships.
     Ids are new and above every existing scholarship id, in project order."""
@@ -398,7 +362,7 @@ def consolidate_budgets(source, root=None, warehouse: str | None = None) -> Data
     checkpoint_dir(t.spark)
     rows = budget_rows(current).checkpoint()
     tables = {"scholarship": current.scholarship.unionByName(rows)}
-    return _publish(wh, tables, {"budget_rows": rows}, "consolidate_budgets")["budget_rows"]
+    return publish_changes(wh, tables, {"budget_rows": rows}, "consolidate_budgets")["budget_rows"]
 
 
 def next_report_sequence(source, root=None) -> DataFrame:
@@ -419,6 +383,27 @@ def _id_frame(t, ids, column: str) -> DataFrame:
 CASCADE_CHILDREN = ("scholarship", "contract", "publication", "report", "funding")
 
 
+def _detached(contracts: DataFrame, removed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Contracts without their removed scholarships, and which ones lost theirs."""
+    flagged = _join_non_null(contracts, removed.withColumn("_gone", F.lit(True)), "scholarship_id")
+    kept = flagged.withColumn("scholarship_id", F.when(F.col("_gone").isNull(), F.col("scholarship_id")))
+    lost = flagged.filter("_gone").select("contract_id", F.col("scholarship_id").alias("old_scholarship_id"))
+    return kept.select(*SCHEMAS["contract"].fieldNames()), lost
+
+
+def plan_cascade(current, project_ids) -> tuple[dict, DataFrame]:
+    """All eight tables without the given projects, and the contracts detached by it."""
+    doomed = _id_frame(current, project_ids, "project_id").join(
+        current.project.select("project_id"), "project_id", "left_semi"
+    )
+    tables = {"project": current.project.join(doomed, "project_id", "left_anti")}
+    for child in CASCADE_CHILDREN:
+        tables[child] = current[child].join(doomed, "project_id", "left_anti")
+    removed = current.scholarship.join(doomed, "project_id", "left_semi").select("scholarship_id").distinct()
+    tables["contract"], detached = _detached(tables["contract"], removed)
+    return tables | {"funder": current.funder, "researcher": current.researcher}, detached
+
+
 def delete_cascade(
     source, root=None, project_ids=(), warehouse: str | None = None
 ) -> DataFrame:
@@ -430,33 +415,14 @@ def delete_cascade(
     t = as_tables(source, root)
     wh = Warehouse.open(t, warehouse, "delete_cascade")
     current = wh.tables()
-    doomed = _id_frame(current, project_ids, "project_id").join(
-        current.project.select("project_id"), "project_id", "left_semi"
-    )
-    tables = {"project": current.project.join(doomed, "project_id", "left_anti")}
-    for child in CASCADE_CHILDREN:
-        tables[child] = current[child].join(doomed, "project_id", "left_anti")
-    removed_sch = (
-        current.scholarship.join(doomed, "project_id", "left_semi").select("scholarship_id").distinct()
-    )
-    flagged = _join_non_null(tables["contract"], removed_sch.withColumn("_gone", F.lit(True)), "scholarship_id")
-    tables["contract"] = flagged.select(
-        *[
-            F.when(F.col("_gone"), F.lit(None).cast("long")).otherwise(F.col(c)).alias(c)
-            if c == "scholarship_id"
-            else F.col(c)
-            for c in SCHEMAS["contract"].fieldNames()
-        ]
-    )
-    tables["funder"] = current.funder
-    tables["researcher"] = current.researcher
-    written = _publish(wh, tables, {}, "delete_cascade")
-    detached = flagged.filter(F.col("_gone")).count()
+    tables, detached = plan_cascade(current, project_ids)
+    written = publish_changes(wh, tables, {"detached": detached}, "delete_cascade")
+    detached_rows = written["detached"].count()
     rows = []
     for name in ("project", "funder", "researcher") + CASCADE_CHILDREN:
         before = current[name].count()
         after = written[name].count()
-        rows.append((name, before, before - after, detached if name == "contract" else 0))
+        rows.append((name, before, before - after, detached_rows if name == "contract" else 0))
     return t.spark.createDataFrame(
         rows, "table_name string, rows_before bigint, rows_removed bigint, rows_detached bigint"
     )
@@ -468,19 +434,9 @@ RESTRICTED = {
 }
 
 
-def delete_restrict(
-    source, root=None, target: str = "researcher", ids=(), warehouse: str | None = None
-) -> DataFrame:
-    """Remove researchers (or funders) that nothing refers to. Each distinct
-    requested id is 'blocked' when a contract (funding row) refers to it,
-    else 'removed' when the table has it, else 'absent'. Publishes the new
-    target table; returns (target, id, outcome)."""
-    if target not in RESTRICTED:
-        raise ValueError(f"target must be one of {sorted(RESTRICTED)}")
+def plan_restrict(current, target: str, ids) -> tuple[DataFrame, dict]:
+    """The outcome per requested id, and the target table without the removed ones."""
     key, referrer = RESTRICTED[target]
-    t = as_tables(source, root)
-    wh = Warehouse.open(t, warehouse, "delete_restrict")
-    current = wh.tables()
     requested = _id_frame(current, ids, key)
     referenced = current[referrer].select(key).distinct().withColumn("_ref", F.lit(True))
     present = current[target].select(key).distinct().withColumn("_has", F.lit(True))
@@ -497,8 +453,32 @@ def delete_restrict(
         )
     )
     removed = outcome.filter(F.col("outcome") == "removed").select(F.col("id").alias(key))
-    tables = {target: current[target].join(removed, key, "left_anti")}
-    return _publish(wh, tables, {"delete_outcome": outcome}, "delete_restrict")["delete_outcome"]
+    return outcome, {target: current[target].join(removed, key, "left_anti")}
+
+
+def delete_restrict(
+    source, root=None, target: str = "researcher", ids=(), warehouse: str | None = None
+) -> DataFrame:
+    """Remove researchers (or funders) that nothing refers to. Each distinct
+    requested id is 'blocked' when a contract (funding row) refers to it,
+    else 'removed' when the table has it, else 'absent'. Publishes the new
+    target table; returns (target, id, outcome)."""
+    if target not in RESTRICTED:
+        raise ValueError(f"target must be one of {sorted(RESTRICTED)}")
+    t = as_tables(source, root)
+    wh = Warehouse.open(t, warehouse, "delete_restrict")
+    outcome, tables = plan_restrict(wh.tables(), target, ids)
+    return publish_changes(wh, tables, {"delete_outcome": outcome}, "delete_restrict")["delete_outcome"]
+
+
+def plan_set_null(current, scholarship_ids) -> tuple[dict, DataFrame]:
+    """Scholarships without the given ones, contracts without them, and the contracts detached."""
+    doomed = _id_frame(current, scholarship_ids, "scholarship_id")
+    contract, detached = _detached(current.contract, doomed)
+    return {
+        "scholarship": current.scholarship.join(doomed, "scholarship_id", "left_anti"),
+        "contract": contract,
+    }, detached
 
 
 def delete_set_null(source, root=None, scholarship_ids=(), warehouse: str | None = None) -> DataFrame:
@@ -508,25 +488,95 @@ def delete_set_null(source, root=None, scholarship_ids=(), warehouse: str | None
     per detached contract."""
     t = as_tables(source, root)
     wh = Warehouse.open(t, warehouse, "delete_set_null")
+    tables, detached = plan_set_null(wh.tables(), scholarship_ids)
+    return publish_changes(wh, tables, {"detached": detached}, "delete_set_null")["detached"]
+
+
+def append_with_ids(
+    source,
+    root=None,
+    table: str = "scholarship",
+    key: str = "scholarship_id",
+    rows: DataFrame | None = None,
+    order: str = "request_id",
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Append rows to a table under fresh ids, in the order of one column.
+
+    The first row gets the table's highest id plus one, each further row the
+    next; an empty table starts at 1. By default every distinct promotion
+    request gives a scholarship, as it stands and unjudged. Publishes the
+    longer table and what it makes stale; returns `order`, the new id and the
+    added values per row.
+    """
+    t = as_tables(source, root)
+    wh = Warehouse.open(t, warehouse, "append_with_ids")
     current = wh.tables()
-    doomed = _id_frame(current, scholarship_ids, "scholarship_id")
-    flagged = _join_non_null(current.contract, doomed.withColumn("_gone", F.lit(True)), "scholarship_id")
-    contract = flagged.select(
-        *[
-            F.when(F.col("_gone"), F.lit(None).cast("long")).otherwise(F.col(c)).alias(c)
-            if c == "scholarship_id"
-            else F.col(c)
-            for c in SCHEMAS["contract"].fieldNames()
-        ]
-    )
-    detached = flagged.filter(F.col("_gone")).select(
-        "contract_id", F.col("scholarship_id").alias("old_scholarship_id")
-    )
-    tables = {
-        "scholarship": current.scholarship.join(doomed, "scholarship_id", "left_anti"),
-        "contract": contract,
-    }
-    return _publish(wh, tables, {"detached": detached}, "delete_set_null")["detached"]
+    columns = SCHEMAS[table].fieldNames()
+    rows = rows if rows is not None else t.promotion_request
+    values = [c for c in columns if c != key]
+    added = with_new_ids(current[table], rows.distinct().select(order, *values), key, [order])
+    added = added.select(order, *columns)
+    tables = {table: current[table].unionByName(added.select(*columns))}
+    return publish_changes(wh, tables, {"added_rows": added}, "append_with_ids")["added_rows"]
+
+
+def _plan_budgets(current) -> dict:
+    return {"scholarship": current.scholarship.unionByName(budget_rows(current))}
+
+
+# Workflows that can run as one transaction: a plan giving the changed tables
+# from (current tables, requests, as_of), and the table its requests come from
+# by default ('' when it takes none, None when they must be given).
+TRANSACTIONS = {
+    "close_projects": (
+        lambda t, requests, as_of: plan_closures(t, requests.distinct(), as_of, refuse=False)[1], "closure_batch"),
+    "promote_volunteers": (
+        lambda t, requests, as_of: plan_promotions(t, requests.distinct(), as_of)[1], "promotion_request"),
+    "consolidate_budgets": (lambda t, requests, as_of: _plan_budgets(t), ""),
+    "merge_duplicate_researchers": (lambda t, requests, as_of: plan_merge(t)[1], ""),
+    "delete_cascade": (lambda t, ids, as_of: plan_cascade(t, ids)[0], None),
+    "delete_restrict": (lambda t, ids, as_of: plan_restrict(t, "researcher", ids)[1], None),
+    "delete_set_null": (lambda t, ids, as_of: plan_set_null(t, ids)[0], None),
+}
+
+
+def apply_all_or_nothing(
+    source,
+    root=None,
+    workflow: str = "close_projects",
+    requests=None,
+    as_of="2025-07-01",
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Run one workflow batch as a single transaction.
+
+    `workflow` is a name from `TRANSACTIONS`; `requests` is its batch: a
+    DataFrame of requests, or for deletes a DataFrame or list of ids. Closures
+    default to `closure_batch` and promotions to `promotion_request`. Closures
+    are not refused singly; other workflows judge their requests as usual.
+
+    The changed tables are audited first and published together only when they
+    add no integrity violation. Otherwise nothing is published and every added
+    violation is returned, as often as it was added: table_name, rule,
+    column_name, row_key.
+    """
+    if workflow not in TRANSACTIONS:
+        raise ValueError(f"workflow must be one of {sorted(TRANSACTIONS)}")
+    plan, default = TRANSACTIONS[workflow]
+    t = as_tables(source, root)
+    wh = Warehouse.open(t, warehouse, "apply_all_or_nothing")
+    current = wh.tables()
+    if requests is None:
+        if default is None:
+            raise ValueError(f"{workflow} needs the ids to delete as requests")
+        requests = t[default] if default else None
+    checkpoint_dir(t.spark)
+    tables = {name: table.checkpoint() for name, table in plan(current, requests, as_of).items()}
+    added = new_violations(current, current.replace(**tables), tables).checkpoint()
+    if added.isEmpty():
+        publish_changes(wh, tables, {}, f"apply_all_or_nothing:{workflow}")
+    return added
 
 
 # Reference SQL (DuckDB, views named after the tables) for the outcomes of a
@@ -614,3 +664,11 @@ SELECT p.project_id, CAST(COALESCE(MAX(r.seq), 0) + 1 AS INTEGER) AS next_seq
 FROM project p LEFT JOIN report r ON r.project_id = p.project_id
 GROUP BY p.project_id
 """
+
+APPEND_WITH_IDS_SQL = """
+SELECT request_id,
+       (SELECT COALESCE(MAX(scholarship_id), 0) FROM scholarship) + ROW_NUMBER() OVER (ORDER BY request_id)
+           AS scholarship_id,
+       project_id, amount, category, process_no
+FROM (SELECT DISTINCT * FROM promotion_request)
+"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from grantscope.schema import ENTITY_TABLES, SCHEMAS
+from grantscope.schema import ENTITY_TABLES, MONEY_COLUMNS, SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -49,6 +50,22 @@ class Tables:
             self._frames[name] = scan_typed_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def with_stored_money(self) -> "Tables":
+        """The same tables, with money in the types its files hold.
+
+        A declared decimal cannot take a wider one from a file; a check that
+        looks for such amounts has to read them as they are.
+        """
+        frames = {}
+        for name, columns in MONEY_COLUMNS.items():
+            if name in self._frames or self.root is None:
+                continue
+            path = table_path(self.root, name)
+            stored = self.spark.read.parquet(path).schema
+            schema = T.StructType([stored[f.name] if f.name in columns else f for f in SCHEMAS[name].fields])
+            frames[name] = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return self.replace(**frames)
+
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = {**self._frames, **frames}
         return Tables(self.spark, self.root, merged)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from grantscope.plans import generate, integrity, layout, snapshot
+from grantscope.plans import generate, integrity, layout, researchers, snapshot
 from grantscope.schema import ENTITY_TABLES, SCHEMAS
 from grantscope.sources.tables import load_tables
 from grantscope.streaming import contract_rule
@@ -193,3 +193,77 @@ def test_stream_flags_a_copy_in_a_later_batch_once(spark, scratch):
     query.awaitTermination()
     got = spark.read.parquet(os.path.join(scratch, "out")).collect()
     assert sorted((r.change_id, r.project_id, r.scholarship_project_id) for r in got) == [(1, 1, 2), (3, 1, 2)]
+
+
+def test_windowed_renewals_skip_files_and_keep_every_row(spark, scratch):
+    day = dt.date(2015, 1, 1)
+    # Made-up contracts: one of 60 days every 80 days for each of three people, over eight years.
+    rows = [
+        (person * 1000 + k, person, 1 + k % 3, None, day + dt.timedelta(80 * k + person),
+         day + dt.timedelta(80 * k + person + 60), "Voluntário")
+        for person in (1, 2, 3) for k in range(36)
+    ]
+    # Long expired when signed; it stands between two contracts and ends a renewal.
+    rows.append((9000, 2, 1, None, dt.date(2018, 6, 1), dt.date(2015, 6, 1), "Voluntário"))
+    t = edge_tables(spark, contract=rows)
+    saved = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        layout.layout_date_clustered(t, out=scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", saved)
+    window = dict(signed_from="2018-01-01", signed_to="2018-12-31")
+    got = researchers.quick_renewals_windowed(t, **window, layout=scratch)
+    expected = researchers.quick_renewals(t).where("current_start BETWEEN '2018-01-01' AND '2018-12-31'")
+    assert got.count() > 8 and sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    every = parquet_files(os.path.join(scratch, "contract_by_expiry"))
+    read = [f for f in got.inputFiles() if "contract_by_expiry" in f]
+    assert 0 < len(read) < len(every)
+    assert researchers.quick_renewals_windowed(t, signed_from="1990-01-01", signed_to="1990-12-31", layout=scratch).count() == 0
+
+
+def test_windowed_renewals_equal_the_filtered_query(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    for first, last in (("2023-01-01", "2023-12-31"), ("2020-03-10", "2020-03-10")):
+        got = researchers.quick_renewals_windowed(spark, root, signed_from=first, signed_to=last)
+        expected = researchers.quick_renewals(spark, root).where(F.col("current_start").between(first, last))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_tables_bucketed_alike_join_without_a_shuffle(spark, small, scratch):
+    layout.layout_bucketed(small, n=4, out=scratch + "/bucketed")
+    assert len(parquet_files(scratch + "/bucketed/contract_by_project")) == 4
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table("contract_by_project_bucketed").join(spark.table("funding_by_project_bucketed"), "project_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_pair_numbers_stay_distinct_at_a_million_times_the_load(spark):
+    left, right = 50_000_000, 1_000_000_000
+    # The first and the last rows of a table of 1.5 billion.
+    numbers = spark.range(200_000).union(spark.range(1_499_800_000, 1_500_000_000))
+    pair = generate.shuffled_pairs(F.col("id"), left, right, 42, "funding")
+    pairs = numbers.select(pair[0].alias("l"), pair[1].alias("r"))
+    ends = pairs.agg(F.min("l"), F.max("l"), F.min("r"), F.max("r"), F.count_distinct("l", "r")).first()
+    assert ends[0] >= 0 and ends[1] < left and ends[2] >= 0 and ends[3] < right and ends[4] == 400_000
+    every = spark.range(7 * 11).select(*generate.shuffled_pairs(F.col("id"), 7, 11, 1, "all"))
+    assert every.distinct().count() == 77
+
+
+def test_wider_amounts_in_a_file_are_reported(spark, scratch):
+    from decimal import Decimal
+
+    edge = edge_tables(spark)
+    for name in ENTITY_TABLES:
+        frame = edge[name]
+        if name == "funding":
+            wide = F.when(F.col("project_id") == 3, F.lit(Decimal("123456789.00"))).otherwise(F.col("amount"))
+            frame = frame.withColumn("amount", wide.cast("decimal(14,4)"))
+        frame.write.parquet(f"{scratch}/{name}.parquet")
+    found = integrity.check_type_bounds(spark, scratch).collect()
+    assert [tuple(r)[:4] for r in found] == [("funding", "precision", "amount", "4,3")]
