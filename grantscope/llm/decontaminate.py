@@ -18,6 +18,8 @@ from grantscope.llm.frames import keep, read_table
 WINDOW_WORDS = 8
 #: Words in line that a match must span, or the whole question if it is shorter.
 MATCH_WORDS = 13
+#: Words an item must have before a document that holds it is dropped.
+ITEM_WORDS = 5
 #: Words of a window that must not be placeholders.
 LITERAL_WORDS = 5
 #: Benchmark windows up to which they are sent to every executor; more are joined by a shuffle.
@@ -92,6 +94,7 @@ def find_questions(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     match_words: int = MATCH_WORDS,
+    item_words: int = 1,
 ) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, words, exact.
 
@@ -104,17 +107,20 @@ def find_questions(
 
     Items too short for a window, or made up of little but numbers, names and
     units, are found word for word only. An item of one word is found wherever
-    that word stands. Null texts match nothing.
+    that word stands; items of fewer than `item_words` words are not looked
+    for. Null texts match nothing.
     """
     items = benchmark.select("item_id", F.regexp_replace("text", EDGES, "").alias("text")).where("text <> ''").distinct()
-    lengths = with_words(items).select(F.least(F.size("plain"), F.lit(match_words)).alias("n")).distinct()
+    lengths = with_words(items).where(F.size("plain") >= item_words)
+    lengths = lengths.select(F.least(F.size("plain"), F.lit(match_words)).alias("n")).distinct()
     sizes = sorted(r.n for r in lengths.collect())
     slot = lambda w: w.rlike("^[0-9\u0001\u0002]")
     asked = windows(items, "item_id", window_words, sizes).where(F.col("at") + F.col("size") <= F.col("total"))
     # Inside a sentence, the capital of an item's first word makes it a name.
     inside = items.select("item_id", F.concat(F.lit("a "), "text").alias("text"))
     inside = windows(inside, "item_id", window_words, []).where((F.col("at") == 1) & (F.col("total") > window_words))
-    asked = asked.union(inside.withColumn("at", F.lit(0)))
+    inside = inside.withColumn("at", F.lit(0)).withColumn("total", F.col("total") - 1)
+    asked = asked.union(inside).where(F.col("total") >= item_words)
     literal = F.size(F.filter("said", lambda w: ~slot(w)))
     wanted = F.when(F.col("same"), F.col("size") == F.least(F.lit(match_words), "total")).otherwise(
         F.col("said").isNull() | (literal >= LITERAL_WORDS))
@@ -147,16 +153,21 @@ def find_questions(
     )
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(
+    spark: SparkSession, docs: DataFrame, benchmark: DataFrame, item_words: int = ITEM_WORDS
+) -> DataFrame:
     """The documents in which no benchmark item was found, with their columns as they are.
 
-    Ids may be missing or repeated: documents are told apart by their texts.
+    Items of fewer than `item_words` words drop nothing: they are everyday
+    words and phrases that clean documents share. Ids may be missing or
+    repeated: documents are told apart by their texts.
     """
     digest = F.md5(F.col("text").cast("binary"))
     texts = docs.select(digest.alias("doc_id"), "text")
-    found = find_questions(spark, texts, benchmark).select(F.col("doc_id").alias("found_")).distinct()
+    found = find_questions(spark, texts, benchmark, item_words=item_words).select("doc_id").distinct()
     found = keep(spark, found, "contaminated")
-    return docs.join(found, digest == F.col("found_"), "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), digest.alias("doc_id"))
+    return rows.join(found, "doc_id", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

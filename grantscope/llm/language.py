@@ -10,7 +10,6 @@ through it side by side in batches.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pandas as pd
@@ -29,11 +28,15 @@ REFERENCE_PIECE = 2_000
 STRETCH = 1_024
 PHRASE = 1 << 24
 
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters in lower case, bytes of other letters as they are, the rest as a blank.
 FOLD = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; numerals such as ½ and ² are none."""
+    return any(map(str.isalpha, text))
+
+
 def _folded(text: str) -> np.ndarray:
     return FOLD[np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)]
 
@@ -174,7 +177,7 @@ def identify(spark: SparkSession, docs: DataFrame, references: dict[str, bytes],
         if not built:
             built.update({k: parsing_table(v) for k, v in shared.value.items()})
         names = list(built)
-        good = [i for i, t in enumerate(texts) if t is not None and names and LETTER.search(t)]
+        good = [i for i, t in enumerate(texts) if t is not None and names and has_letter(t)]
         lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         # Blocks bound the memory that very long texts take.
         block, size = [], 0

@@ -217,8 +217,9 @@ def redact(spark: SparkSession, docs: DataFrame) -> DataFrame:
             s["end"].alias("at"))),
         lambda a: F.concat(a["text"], piece(a["at"], F.char_length("text").cast("long"))))
     text = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(clean)
-    return docs.join(found, key == F.col("found_key"), "left").select(
-        *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), key.alias("found_key"), "text")
+    return rows.join(found, "found_key", "left").select(
+        *[text.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:

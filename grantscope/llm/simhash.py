@@ -203,15 +203,23 @@ def keep_first(
     """
     # Id and text name a row; rows equal in both are copies.
     digest = F.coalesce(F.md5(F.col(text).cast("binary")), F.lit(""))
-    row = F.struct(F.col(key).isNull().alias("nameless"), F.col(key).alias("id"), digest.alias("digest"))
-    prints = docs.select(row.alias("row"), fingerprints(spark, F.col(text), words).alias("print"))
-    distinct = keep(spark, prints.groupBy("print").agg(F.min("row").alias("row")), "distinct")
+    name = F.struct(F.col(key).isNull().alias("nameless"), F.col(key).alias("id"), digest.alias("digest"))
+    names = docs.select(name.alias("row"), fingerprints(spark, F.col(text), words).alias("print"))
+    names = keep(spark, names.groupBy("row", "print").agg(F.count(F.lit(1)).alias("copies")), "names")
+    distinct = keep(spark, names.groupBy("print").agg(F.min("row").alias("row")), "distinct")
     distinct = distinct.withColumn("id", F.col("print"))
     groups = connected(spark, keep(spark, link_fingerprints(spark, distinct, max_bits), "links"))
     first = distinct.join(groups, "id", "left").groupBy(F.coalesce("component_id", "id")).agg(F.min("row").alias("row"))
-    first = first.select(F.col("row.id").alias("first_"), F.col("row.digest").alias("first_digest_"))
-    found = docs.join(first, F.col(key).eqNullSafe(F.col("first_")) & (digest == F.col("first_digest_")))
-    return found.dropDuplicates(["first_", "first_digest_"]).select(*[f"`{c}`" for c in docs.columns])
+    known = names.join(first.select("row", F.lit(True).alias("first")), "row", "left")
+    # Rows to drop and rows that stand there several times are told by narrow
+    # keys, so that the texts of all others stay where they are.
+    of_row = lambda row: F.unhex(F.md5(F.concat_ws(" ", row["id"], row["digest"]).cast("binary")))
+    known = known.where(F.col("first").isNull() | (F.col("copies") > 1))
+    known = keep(spark, known.select(of_row(F.col("row")).alias("name"), F.col("first").isNotNull().alias("first")), "known")
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), of_row(name).alias("name"))
+    once = rows.join(known, "name", "left_anti")
+    several = rows.join(known.where("first"), "name", "left_semi").dropDuplicates(["name"])
+    return once.union(several).select("row.*")
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:
