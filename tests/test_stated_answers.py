@@ -141,3 +141,18 @@ def test_merge_takes_the_latest_change_and_keeps_other_rows(spark, scratch):
         *kept,
         (10, 4, 1, 3, D("2024-05-01"), D("2024-12-31"), "Bolsista"),
     ]
+
+
+def test_people_in_cofunded_projects(spark):
+    # Alpha has a public and a private funder, Beta two public ones, Gamma one.
+    t = edge_tables(spark)
+    rows = researchers.in_cofunded_projects(t).collect()
+    assert sorted(map(tuple, rows)) == [(1, "Ana Silva", 2), (2, "Ana Silva", 1)]
+    rows = researchers.in_cofunded_nonprivate(t).collect()
+    assert sorted(map(tuple, rows)) == [(1, "Ana Silva", 1)]
+
+
+def test_volunteer_share_counts_people_once(spark):
+    # On Alpha one of two people has an unpaid contract; on Gamma the only one has two.
+    rows = projects.volunteer_share(edge_tables(spark)).collect()
+    assert [(r.project_id, r.researchers, r.volunteers, float(r.pct)) for r in rows] == [(3, 1, 1, 100.0), (1, 2, 1, 50.0)]
