@@ -1,17 +1,20 @@
 """Byte automata: regular expressions to minimal transition tables, and table runs
 over many texts at once.
 
-`compile_rules` turns several regular expressions into one deterministic
-automaton (position sets by subset construction, then partition refinement).
+`compile_starts` turns several regular expressions into one deterministic
+automaton (position sets by subset construction, then partition refinement)
+that reads bytes from right to left and tells where matches start;
+`compile_match` gives the table that follows one match to its end.
 `run_lanes` advances thousands of byte ranges through a table together, one
 byte of each per step, so the work per byte is a few array reads.
 """
 
 from __future__ import annotations
 
+import re
 import re._constants as sre
 import re._parser as sre_parse
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,13 +26,16 @@ CATEGORIES = {
         b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_"
     ),
 }
+CONTINUATION = frozenset(range(0x80, 0xC0))
+#: Repeats counted higher than this are loosened when looking for starts.
+COUNTED = 2
 
 
 @dataclass(frozen=True)
 class Automaton:
     """`table[state * width + classes[byte]]` is the next state; state 0 is the start.
 
-    `accepts[state]` has bit k set when a match of rule k ends there. `reset`
+    `accepts[state]` has bit k set when rule k matches what was read. `reset`
     is a byte that leads every state back to the start, or None.
     """
 
@@ -43,7 +49,8 @@ class Automaton:
 class _Positions:
     """Nondeterministic automaton under construction: byte moves and free moves."""
 
-    def __init__(self) -> None:
+    def __init__(self, backward: bool) -> None:
+        self.backward = backward
         self.free: list[list[int]] = []
         self.moves: list[tuple[frozenset[int], int] | None] = []
 
@@ -52,36 +59,56 @@ class _Positions:
         self.moves.append(None)
         return len(self.free) - 1
 
-    def add(self, items, start: int, fold: bool) -> int:
+    def move(self, start: int, allowed: frozenset[int], end: int) -> None:
+        step = self.new()
+        self.free[start].append(step)
+        self.moves[step] = (allowed, end)
+
+    def add_character(self, start: int, allowed: frozenset[int]) -> int:
+        """One character; one outside ASCII is a first byte and its continuation bytes."""
+        end = self.new()
+        if not allowed & CONTINUATION:
+            self.move(start, allowed, end)
+        elif self.backward:
+            rest = self.new()
+            self.free[start].append(rest)
+            self.move(rest, CONTINUATION, rest)
+            self.move(rest, allowed - CONTINUATION, end)
+        else:
+            self.move(start, allowed - CONTINUATION, end)
+            self.move(end, CONTINUATION, end)
+            start, end = end, self.new()
+            self.free[start].append(end)
+        return end
+
+    def add(self, items, start: int, fold: bool = False, loose: bool = False) -> int:
         """Append the parsed pattern after `start`; return the state where it ends."""
-        for op, value in items:
+        for op, value in reversed(items) if self.backward else items:
             if op in (sre.LITERAL, sre.NOT_LITERAL, sre.IN, sre.ANY):
-                end = self.new()
-                step = self.new()
-                self.free[start].append(step)
-                self.moves[step] = (_byte_set(op, value, fold), end)
-                start = end
+                start = self.add_character(start, _byte_set(op, value, fold))
             elif op is sre.SUBPATTERN:
-                start = self.add(value[3], start, fold)
+                start = self.add(value[3], start, fold or bool(value[1] & re.IGNORECASE), loose)
             elif op is sre.BRANCH:
                 end = self.new()
                 for branch in value[1]:
-                    self.free[self.add(branch, start, fold)].append(end)
+                    self.free[self.add(branch, start, fold, loose)].append(end)
                 start = end
             elif op in (sre.MAX_REPEAT, sre.MIN_REPEAT):
                 low, high, body = value
+                if loose and (low > COUNTED or COUNTED < high < sre.MAXREPEAT):
+                    low, high = min(low, 1), sre.MAXREPEAT
                 for _ in range(low):
-                    start = self.add(body, start, fold)
+                    start = self.add(body, start, fold, loose)
                 if high is sre.MAXREPEAT:
                     loop = self.new()
                     self.free[start].append(loop)
-                    self.free[self.add(body, loop, fold)].append(loop)
+                    self.free[self.add(body, loop, fold, loose)].append(loop)
                     start = loop
                 else:
                     end = self.new()
                     self.free[start].append(end)
                     for _ in range(high - low):
-                        start = self.add(body, start, fold)
+                        start = self.add(body, start, fold, loose)
                         self.free[start].append(end)
                     start = end
             else:
@@ -120,18 +147,37 @@ def _byte_set(op, value, fold: bool) -> frozenset[int]:
     return frozenset(range(256)) - found if negate else frozenset(found)
 
 
-def compile_rules(rules: list[tuple[str, bool]]) -> Automaton:
-    """One minimal automaton that finds every rule anywhere in a text.
+def compile_starts(patterns: Sequence[str]) -> Automaton:
+    """One minimal automaton for all rules that marks where their matches start.
+
+    It reads a text from its last byte to its first. Counts in a rule that has
+    other parts as well are loosened to keep the table small, so a marked place
+    may turn out to start no match, but no start is missed.
+    """
+    parsed = [sre_parse.parse(p.encode("latin-1")) for p in patterns]
+    return _compile(parsed, [len(p) > 1 for p in parsed], backward=True)
+
+
+def compile_match(*patterns: str) -> Automaton:
+    """A minimal automaton that follows matches from a given start, counts included.
+
+    Once no pattern can match any more it stays in a state that only leads to itself.
+    """
+    parsed = [sre_parse.parse(p.encode("latin-1")) for p in patterns]
+    return _compile(parsed, [False] * len(parsed), backward=False)
+
+
+def _compile(parsed: list, loose: list[bool], backward: bool) -> Automaton:
+    """Patterns over bytes, at most 31, of literals, classes, groups, alternation and repetition.
 
-    `rules` holds (pattern, ignore ASCII case); at most 31 patterns over bytes,
-    built from literals, classes, groups, alternation and repetition.
+    A backward automaton looks for matches that end anywhere.
     """
-    if len(rules) > 31:
+    if len(parsed) > 31:
         raise ValueError("at most 31 rules fit one automaton")
-    net = _Positions()
+    net = _Positions(backward)
     start, finals = net.new(), {}
-    for k, (pattern, fold) in enumerate(rules):
-        end = net.add(sre_parse.parse(pattern.encode("latin-1")), start, fold)
+    for k, items in enumerate(parsed):
+        end = net.add(items, start, loose=loose[k])
         finals[end] = finals.get(end, 0) | 1 << k
 
     # Bytes that no rule tells apart share one column of the table.
@@ -142,13 +188,14 @@ def compile_rules(rules: list[tuple[str, bool]]) -> Automaton:
     examples = [signature.index(sig) for sig in order]
 
     first = net.closure([start])
+    always = first if backward else frozenset()
     index, todo, rows, accepts = {first: 0}, [first], [], []
     for states in todo:
         accepts.append(sum({finals[s] for s in states if s in finals}))
         row = []
         for byte in examples:
             reached = {m[1] for s in states if (m := net.moves[s]) and byte in m[0]}
-            target = net.closure(reached) | first  # a match may start at any byte
+            target = net.closure(reached) | always
             if target not in index:
                 index[target] = len(index)
                 todo.append(target)

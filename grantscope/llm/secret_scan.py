@@ -1,101 +1,155 @@
 """Finds credentials in texts with one automaton for all rules.
 
-Every rule has a trigger, a short regular expression that any match of the
-rule contains. All triggers are compiled into one minimal transition table,
-which reads each byte of a text once and reports the rules that can match in
-it. Only those rules then measure their exact spans in that text.
+The regular expressions of all rules are compiled into one minimal transition
+table. It reads each byte of a text once, from the last to the first, and marks
+every place where a match of some rule starts. From the leftmost mark of a rule
+its own small table then follows the match to its end, so that only the bytes
+of matches are read a second time.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.llm.automata import Automaton, compile_rules, run_lanes
+from grantscope.llm.automata import Automaton, compile_match, compile_starts, run_lanes
 from grantscope.llm.frames import read_table
 from grantscope.session import ship_package
 
-#: Characters put through the automaton together.
-BLOCK_CHARS = 8_000_000
+#: Bytes of text put through the automaton together.
+BLOCK_BYTES = 8_000_000
 ACCEPT = 1 << 24
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """`pattern` gives the spans; those whose `group` is under `least` characters are dropped."""
+    """A match is `lead` and then `pattern`, as long as possible.
+
+    Where the part after `lead` has fewer than `least` bytes the match is
+    dropped, and the search goes on behind it.
+    """
 
     kind: str
     pattern: str
-    trigger: str
-    group: int = 0
+    lead: str = ""
     least: int = 1
-    fold_trigger: bool = False
 
 
-ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
 BASE_RULES = (
-    Rule("assign", ASSIGNED + r"([A-Za-z0-9+/_.=-]+)",
-         r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]""",
-         group=2, least=12, fold_trigger=True),
-    Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]", least=18),
-    Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{16}", least=16),
+    Rule("assign", r"[A-Za-z0-9+/_.=-]+",
+         r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", least=12),
+    Rule("access", r"AKIA[A-Z0-9]{14,}"),
+    Rule("hex", r"[0-9a-f]{16,}"),
 )
 # Formats that issuers publish for their own keys.
 ISSUED_RULES = (
-    Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}", r"gh[pousr]_[A-Za-z0-9]"),
-    Rule("chat_token", r"xox[abeprs]-[A-Za-z0-9-]{10,}", r"xox[abeprs]-[A-Za-z0-9]"),
-    Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}", r"AIza[A-Za-z0-9_-]"),
-    Rule("payment_key", r"[rs]k_live_[A-Za-z0-9]{16,}", r"[rs]k_live_"),
-    Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", r"\.eyJ"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", r"PRIVATE KEY-----"),
-    Rule("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,99}:[^\s/:@]{3,99}@", r"://"),
+    Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("chat_token", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
+    Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
+    Rule("payment_key", r"[rs]k_live_[A-Za-z0-9]{16,}"),
+    Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,99}:[^\s/:@]{3,99}@"),
 )
 ALL_RULES = BASE_RULES + ISSUED_RULES
 
 
-def rules_hit(texts: Sequence[str], found: Automaton) -> np.ndarray:
-    """For each text, the bits of the rules whose trigger occurs in it."""
-    data = np.frombuffer("\n".join(texts).encode("utf-8", "replace"), np.uint8)
-    sizes = np.array([len(t.encode("utf-8", "replace")) for t in texts], np.int64)
-    first = np.cumsum(sizes + 1) - sizes - 1
+class Walk:
+    """Follows one rule from a given start."""
+
+    def __init__(self, rule: Rule) -> None:
+        found = compile_match(rule.lead + rule.pattern, rule.lead)
+        rows = found.table.reshape(-1, found.width)
+        self.rows = rows[:, found.classes].tolist()
+        self.accepts = found.accepts.tolist()
+        self.dead = [not self.accepts[k] and (row == k).all() for k, row in enumerate(rows)]
+        self.least = rule.least
+
+    def __call__(self, data: bytes, start: int, stop: int) -> tuple[int, int]:
+        """Ends of the longest match and of its lead, both `start` where nothing matches."""
+        state, end, lead = 0, start, start
+        for at in range(start, stop):
+            state = self.rows[state][data[at]]
+            accept = self.accepts[state]
+            if accept & 1:
+                end = at + 1
+            if accept & 2:
+                lead = at + 1
+            if self.dead[state]:
+                break
+        return end, lead
+
+
+@lru_cache(maxsize=8)
+def tables(rules: tuple[Rule, ...]) -> tuple[Automaton, list[Walk]]:
+    """The common table of all rules, and the table that follows each of them."""
+    return compile_starts([r.lead + r.pattern for r in rules]), [Walk(r) for r in rules]
+
+
+def mark_starts(data: np.ndarray, first: np.ndarray, sizes: np.ndarray, found: Automaton) -> tuple:
+    """Places where matches may start, ascending, and the bits of their rules.
+
+    `data` holds texts of the given sizes, each followed by a line break.
+    """
+    turned = data[::-1]
     if found.reset == 10:  # a line break leads back to the start: lines run side by side
-        breaks = np.flatnonzero(data == 10)
-        starts = np.concatenate([[0], breaks + 1])
-        lengths = np.append(breaks, len(data)) - starts
+        starts = np.flatnonzero(turned == 10) + 1
+        lengths = np.append(starts[1:] - 1, len(data)) - starts
     else:
-        starts, lengths = first, sizes
-    owner = np.searchsorted(first, starts, side="right") - 1
-    bits = np.zeros(len(starts), np.int32)
+        starts, lengths = len(data) - first - sizes, sizes
     marked = found.table | np.where(found.accepts[found.table] != 0, ACCEPT, 0).astype(np.int32)
+    places, bits = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
 
     def visit(lanes, at, value):
         hit = np.flatnonzero(value >= ACCEPT)
         if len(hit):
-            bits[lanes[hit]] |= found.accepts[value[hit] & (ACCEPT - 1)]
+            places.append(len(data) - 1 - at[hit])
+            bits.append(found.accepts[value[hit] & (ACCEPT - 1)])
 
-    run_lanes(marked, found.width, found.classes[data], starts, lengths, visit)
-    result = np.zeros(len(texts), np.int32)
-    np.bitwise_or.at(result, owner, bits)
-    return result
+    run_lanes(marked, found.width, found.classes[turned], starts, lengths, visit)
+    place = np.concatenate(places)
+    order = np.argsort(place)
+    return place[order], np.concatenate(bits)[order]
 
 
-def measure(text: str, bits: int, rules: Sequence[Rule], patterns: Sequence[re.Pattern]) -> list:
-    """Spans of the given rules in one text, by start and then in the order of the rules."""
-    spans = [
-        (m.start(), k, m.end())
-        for k, rule in enumerate(rules)
-        if bits >> k & 1
-        for m in patterns[k].finditer(text)
-        if m.end(rule.group) - m.start(rule.group) >= rule.least
-    ]
-    return [{"kind": rules[k].kind, "start": a, "end": b} for a, k, b in sorted(spans)]
+def scan_texts(texts: Sequence[bytes], rules: Sequence[Rule], found: Automaton, walks: Sequence[Walk]) -> list:
+    """The spans of every text, by start and then in the order of the rules."""
+    joined = b"\n".join([*texts, b""])
+    data = np.frombuffer(joined, np.uint8)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    first = np.cumsum(sizes + 1) - sizes - 1
+    places, bits = mark_starts(data, first, sizes, found)
+    spans: list[tuple] = []
+    for k, walk in enumerate(walks):
+        free = 0
+        mine = places[bits >> k & 1 == 1]
+        stops = (first + sizes)[np.searchsorted(first, mine, side="right") - 1]
+        for start, stop in zip(mine.tolist(), stops.tolist()):
+            if start < free:
+                continue
+            end, lead = walk(joined, start, stop)
+            if end > start:
+                free = end
+                if end - lead >= walk.least:
+                    spans.append((start, k, end))
+    out: list[list] = [[] for _ in texts]
+    if spans:
+        spans.sort()
+        edges = np.array([(a, b) for a, _, b in spans], np.int64)
+        owner = np.searchsorted(first, edges[:, 0], side="right") - 1
+        # Characters before each byte: all bytes but continuation bytes count.
+        before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        edges = before[edges] - before[first[owner]][:, None]
+        for text, (_, k, _), (a, b) in zip(owner.tolist(), spans, edges.tolist()):
+            out[text].append({"kind": rules[k].kind, "start": a, "end": b})
+    return out
 
 
 def find_secrets(spark: SparkSession, texts: Column, rules: Sequence[Rule] = ALL_RULES) -> Column:
@@ -107,23 +161,18 @@ def find_secrets(spark: SparkSession, texts: Column, rules: Sequence[Rule] = ALL
     """
     ship_package(spark)
     rules = tuple(rules)
-    ready: list = []
 
     @F.pandas_udf(SPANS)
     def scan(column: pd.Series) -> pd.Series:
-        if not ready:
-            ready.append(compile_rules([(r.trigger, r.fold_trigger) for r in rules]))
-            ready.append([re.compile(r.pattern, re.ASCII) for r in rules])
-        automaton, patterns = ready
+        found, walks = tables(rules)
         out: list = []
-        block: list[str] = []
+        block: list[bytes] = []
         size = 0
         for n, text in enumerate(column, 1):
-            block.append(text or "")
+            block.append((text or "").encode("utf-8", "replace"))
             size += len(block[-1])
-            if size >= BLOCK_CHARS or n == len(column):
-                hits = rules_hit(block, automaton).tolist()
-                out += [measure(t, b, rules, patterns) if b else [] for t, b in zip(block, hits)]
+            if size >= BLOCK_BYTES or n == len(column):
+                out += scan_texts(block, rules, found, walks)
                 block, size = [], 0
         return pd.Series(out)
 

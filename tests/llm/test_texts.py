@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 
 import numpy as np
@@ -194,6 +195,40 @@ def test_secret_spans_match_the_plain_patterns(spark):
         1: [("assign", 2, 25)], 2: [], 3: [("access", 0, 24), ("hex", 25, 43)], 4: []}
 
 
+def plain_spans(text):
+    """The spans as `re` finds them, rule by rule."""
+    found = [
+        (m.start(), k, m.end())
+        for k, rule in enumerate(secret_scan.ALL_RULES)
+        for m in re.finditer(f"(?P<lead>{rule.lead})(?:{rule.pattern})", text, re.ASCII)
+        if m.end() - m.end("lead") >= rule.least
+    ]
+    return [{"kind": secret_scan.ALL_RULES[k].kind, "start": a, "end": b} for a, k, b in sorted(found)]
+
+
+def test_automaton_finds_the_spans_of_every_rule():
+    # Made-up texts from pieces of credentials.
+    pieces = [
+        "token", "Secret", "PASSWD", "api_key", "=", ":", " ", '"', "'", "abc", "/", ".", "@", "\n", "é", "😀", "0f",
+        "deadbeef01234567", "AKIA", "Z9" * 8, "ghp_", "x1" * 20, "xoxb-", "AIza", "sk_live_", "eyJ", "pä55",
+        "-----BEGIN ", "RSA ", "PRIVATE KEY-----", "https://", "user", "https://user:pä55@",
+        "eyJhbGciOiJI.eyJzdWIiOiIx.c2ln",
+    ]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 30))) for _ in range(5000)]
+    found, walks = secret_scan.tables(secret_scan.ALL_RULES)
+    got = secret_scan.scan_texts([t.encode() for t in texts], secret_scan.ALL_RULES, found, walks)
+    assert got == [plain_spans(t) for t in texts]
+    assert {s["kind"] for spans in got for s in spans} == {r.kind for r in secret_scan.ALL_RULES}
+
+
+def test_rules_may_cross_lines_but_not_texts():
+    rules = (secret_scan.Rule("pair", r"a\s+b"),)
+    found, walks = secret_scan.tables(rules)
+    got = secret_scan.scan_texts([b"a", b"b a\n\nb", b"", b"b"], rules, found, walks)
+    assert got == [[], [{"kind": "pair", "start": 2, "end": 6}], [], []]
+
+
 def test_languages_are_told_apart(spark):
     # Made-up texts from two small vocabularies.
     draw = np.random.default_rng(2)
