@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +82,8 @@ def snapshot_export(
 
 def verify_snapshot(spark, snapshot_path: str) -> DataFrame:
     """(table_name, rows, verified) for every table listed in the manifest;
-    a missing table reads as 0 rows and is not verified."""
+    a missing table reads as 0 rows and is not verified. Other faults of the
+    storage are raised: they say nothing about the snapshot."""
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(os.path.join(snapshot_path, "_manifest")).collect()
     rows = []
     for entry in manifest:
@@ -92,7 +94,9 @@ def verify_snapshot(spark, snapshot_path: str) -> DataFrame:
                 back = back.select(*SCHEMAS[entry["table_name"]].fieldNames())
             summary = table_checksum(back).collect()[0]
             count, checksum = summary["rows"], summary["checksum"]
-        except Exception:
+        except AnalysisException as fault:
+            if fault.getCondition() != "PATH_NOT_FOUND":
+                raise
             count, checksum = 0, None
         rows.append(
             (entry["table_name"], count, count == entry["rows"] and checksum == entry["checksum"])
