@@ -29,6 +29,17 @@ def keep(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def keep_dealt(spark: SparkSession, frame: DataFrame, name: str, key: str) -> DataFrame:
+    """Like `keep`, with the rows dealt to files by `key`, so that joins on it need not shuffle them again."""
+    table = f"{name}_{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark)}/tables/{table}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frame.write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    kept = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the name goes; the files stay, as those of `keep` do
+    return kept
+
+
 def binary_rows(values: np.ndarray) -> pa.Array:
     """A binary column that holds the bytes of each row of a matrix."""
     size = values.shape[1] * values.itemsize

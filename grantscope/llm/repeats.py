@@ -3,9 +3,10 @@
 A corpus is too large for one suffix array, so it is cut by content. Of every
 window of `length` bytes the short string with the smallest hash is its anchor;
 equal windows have equal anchors. Anchors that occur once need no sorting. The
-surroundings of the others are gathered by anchor, and a suffix array of each
-gathering, built by induced sorting with queues on disk, brings equal windows
-next to each other. Hashes only decide where text is compared, never what is equal.
+surroundings of the others are gathered by anchor. Suffix arrays over parts of a
+gathering, built by induced sorting with queues on disk, bring equal windows next
+to each other. The number of gatherings follows the size of the corpus, so that
+none outgrows a task. Hashes only decide where text is compared, never what is equal.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.llm.frames import keep, read_table
+from grantscope.llm.frames import keep, keep_dealt, read_table
 from grantscope.llm.suffix_sort import suffix_array
 from grantscope.session import ship_package
 
@@ -26,6 +27,10 @@ LENGTH = 50
 ANCHOR = 20
 #: Text bytes handled together, unless one text is longer.
 BLOCK = 2_000_000
+#: Text bytes whose repeated strings make up one gathering, on average.
+GATHERING = 32_000_000
+#: Bytes of surroundings in one suffix array, unless one anchor has more.
+PART = 4_000_000
 WEIGHTS = np.random.default_rng(7).integers(1, 1 << 63, ANCHOR, np.uint64)
 
 
@@ -101,6 +106,24 @@ def earliest_owner(rows: np.ndarray, low: np.ndarray, high: np.ndarray, docs: np
     return bits
 
 
+def anchor_hashes(rows: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the anchor in the middle of each row of surroundings."""
+    return rows[:, length - ANCHOR : length].astype(np.uint64) @ WEIGHTS >> np.uint64(32)
+
+
+def owners_by_part(rows: np.ndarray, low: np.ndarray, high: np.ndarray, docs: np.ndarray, length: int,
+                   gatherings: int = 1) -> np.ndarray:
+    """`earliest_owner` of one of `gatherings`, with a suffix array for each part of its anchors."""
+    parts = rows.nbytes // PART + 1
+    part = anchor_hashes(rows, length) // np.uint64(gatherings) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    bits = np.zeros(len(rows), np.int64)
+    for own in np.split(order, np.searchsorted(part[order], np.arange(1, parts, dtype=np.uint64))):
+        if len(own):
+            bits[own] = earliest_owner(rows[own], low[own], high[own], docs[own], length)
+    return bits
+
+
 def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every document of `docs` (doc_id, text) without the strings that an earlier one has.
 
@@ -111,7 +134,6 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
     share an id do not count as repeats of each other; rows without id are left out.
     """
     ship_package(spark)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     join = lambda arrays, kind: np.concatenate([np.frombuffer(a, kind) for a in arrays])
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,18 +146,18 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
                     yield pd.DataFrame({
                         "block": [uuid.uuid4().int >> 65], "ids": [frame["doc_id"].to_numpy(np.int64)[first:i].tobytes()],
                         "sizes": [np.array([len(t) for t in texts[first:i]], np.int64).tobytes()],
-                        "data": [b"".join(texts[first:i])]})
+                        "n_bytes": sum(map(len, texts[first:i])), "data": [b"".join(texts[first:i])]})
                     first, size = i, 0
 
     def unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return np.frombuffer(row.data, np.uint8), np.frombuffer(row.sizes, np.int64), np.frombuffer(row.ids, np.int64)
 
-    def by_task(block: int, spread: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
-        task = spread % tasks
-        order = np.argsort(task, kind="stable")
-        found, starts = np.unique(task[order], return_index=True)
+    def by_gathering(block: int, spread: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+        gathering = spread % gatherings
+        order = np.argsort(gathering, kind="stable")
+        found, starts = np.unique(gathering[order], return_index=True)
         parts = {k: [p.tobytes() for p in np.split(v[order], starts[1:])] for k, v in columns.items()}
-        return pd.DataFrame({"task": found.astype(np.int64), "block": block, **parts})
+        return pd.DataFrame({"gathering": found.astype(np.int64), "block": block, **parts})
 
     def list_anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -143,7 +165,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
                 data, sizes, _ = unpack(row)
                 places, hashes = anchors(data, sizes, length)
                 if len(places):
-                    yield by_task(row.block, hashes, hashes=hashes, places=places.astype(np.uint32))
+                    yield by_gathering(row.block, hashes, hashes=hashes, places=places.astype(np.uint32))
 
     def find_repeated(frame: pd.DataFrame) -> pd.DataFrame:
         hashes = join(frame["hashes"], np.uint32)
@@ -162,14 +184,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
                 data, sizes, ids = unpack(row)
                 places = np.sort(join(row.places, np.uint32)).astype(np.int64)
                 rows, text, low, high = surroundings(data, sizes, places, length)
-                anchor = rows[:, length - ANCHOR : length].astype(np.uint64)
-                yield by_task(row.block, anchor @ WEIGHTS >> np.uint64(32), places=places.astype(np.uint32), docs=ids[text], rows=rows,
-                              low=low.astype(np.uint8), high=high.astype(np.uint8))
+                yield by_gathering(row.block, anchor_hashes(rows, length), places=places.astype(np.uint32), docs=ids[text],
+                                   rows=rows, low=low.astype(np.uint8), high=high.astype(np.uint8))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         rows = join(frame["rows"], np.uint8).reshape(-1, 2 * length - ANCHOR)
-        bits = earliest_owner(rows, join(frame["low"], np.uint8), join(frame["high"], np.uint8),
-                              join(frame["docs"], np.int64), length)
+        bits = owners_by_part(rows, join(frame["low"], np.uint8), join(frame["high"], np.uint8),
+                              join(frame["docs"], np.int64), length, gatherings)
         cuts = np.cumsum([len(p) // 4 for p in frame["places"]])[:-1]
         return pd.DataFrame({"block": frame["block"], "places": frame["places"],
                              "bits": [b.tobytes() for b in np.split(bits, cuts)]})
@@ -193,15 +214,18 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
                 yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = keep(spark, texts.mapInPandas(cut, "block long, ids binary, sizes binary, data binary"), "blocks")
-    repeated = blocks.mapInPandas(list_anchors, "task long, block long, hashes binary, places binary").groupBy(
-        "task").applyInPandas(find_repeated, "block long, places binary")
+    blocks = keep_dealt(spark, texts.mapInPandas(
+        cut, "block long, ids binary, sizes binary, n_bytes long, data binary"), "blocks", "block")
+    total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
+    gatherings = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // GATHERING + 1)
+    repeated = blocks.mapInPandas(list_anchors, "gathering long, block long, hashes binary, places binary").groupBy(
+        "gathering").applyInPandas(find_repeated, "block long, places binary")
     repeated = repeated.groupBy("block").agg(F.collect_list("places").alias("places"))
-    found = blocks.join(repeated, "block").mapInPandas(
-        gather, "task long, block long, places binary, docs binary, rows binary, low binary, high binary"
-    ).groupBy("task").applyInPandas(compare, "block long, places binary, bits binary")
+    found = blocks.join(repeated.hint("shuffle_hash"), "block").mapInPandas(
+        gather, "gathering long, block long, places binary, docs binary, rows binary, low binary, high binary"
+    ).groupBy("gathering").applyInPandas(compare, "block long, places binary, bits binary")
     found = keep(spark, found, "repeats").groupBy("block").agg(F.collect_list(F.struct("places", "bits")).alias("found"))
-    return blocks.join(found, "block", "left").mapInPandas(
+    return blocks.join(found.hint("shuffle_hash"), "block", "left").mapInPandas(
         strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -51,6 +51,29 @@ def test_repeats_match_brute_force(spark, docs):
     assert repeats.remove_repeats(spark, docs.limit(0)).count() == 0
 
 
+def test_suffix_arrays_stay_small_however_much_is_gathered(monkeypatch):
+    # Made-up texts that all end alike.
+    rng = np.random.default_rng(3)
+    tail = rng.integers(97, 123, 300, np.uint8)
+    texts = [np.r_[rng.integers(97, 123, 200, np.uint8), tail] for _ in range(300)]
+    data, sizes = np.concatenate(texts), np.full(300, 500)
+    places, _ = repeats.anchors(data, sizes, 50)
+    rows, text, low, high = repeats.surroundings(data, sizes, places, 50)
+    whole = repeats.earliest_owner(rows, low, high, text, 50)
+    sorted_bytes = []
+    sort = repeats.suffix_array
+    monkeypatch.setattr(repeats, "suffix_array", lambda d, reach: sorted_bytes.append(len(d)) or sort(d, reach))
+    monkeypatch.setattr(repeats, "PART", 20_000)
+    by_part = repeats.owners_by_part(rows, low, high, text, 50)
+    assert len(sorted_bytes) > 10 and max(sorted_bytes) < 60_000
+
+    def removed(bits):
+        starts = [places[bits >> k & 1 == 1] - 30 + k for k in range(31)]
+        return {int(s) + i for s in np.unique(np.concatenate(starts)) for i in range(50)}
+
+    assert removed(by_part) == removed(whole) != set()
+
+
 def test_fingerprints_and_groups_match_brute_force(spark, docs):
     def slow(text):
         words = (text or "").encode().lower().split()
