@@ -263,9 +263,17 @@ def volunteer_profile(source, root=None) -> DataFrame:
 
 
 def _staff_on(t, qualifying: DataFrame) -> DataFrame:
+    """Researchers by the number of `qualifying` projects they have contracts on.
+
+    Only the qualifying projects are held in memory while contracts stream by,
+    and contracts are then dealt by researcher, so a project with a great many
+    contracts is no burden to one task.
+    """
+    partitions = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
     per_r = (
         t.contract.select("researcher_id", "project_id")
-        .join(qualifying, "project_id", "left_semi")
+        .join(qualifying.hint("shuffle_hash"), "project_id", "left_semi")
+        .repartition(partitions, "researcher_id")
         .groupBy("researcher_id")
         .agg(F.count_distinct("project_id").alias("projects"))
     )
