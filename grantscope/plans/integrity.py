@@ -133,10 +133,20 @@ def check_type_bounds(source, root=None, tables=None) -> DataFrame:
     return _union([_empty(t.spark)] + [_violations(t[name], name, type_bound_checks(name)) for name in names])
 
 
+def dealt(df: DataFrame, key: str) -> DataFrame:
+    """Rows by key in as many partitions as the session shuffles into.
+
+    Keys compress so well that partitions merged by their size would hold many
+    millions of them; a stated number of partitions is left as it is.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _repeated(df: DataFrame, table: str, columns: tuple[str, ...], rule: str, key: Column) -> DataFrame:
+    present = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
     return (
-        df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
-        .groupBy(key.alias("row_key"))
+        dealt(present.select(key.alias("row_key")), "row_key")
+        .groupBy("row_key")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
         .select(
@@ -174,10 +184,19 @@ def check_unique(source, root=None, tables=None) -> DataFrame:
     )
 
 
+def missing_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """The distinct non-null references that match no parent key.
+
+    Only distinct values meet the parent's keys, so a parent with a great many
+    children is no burden to one task.
+    """
+    keys = dealt(parent.select(F.col(parent_column).alias(column)), column)
+    return child.select(column).filter(F.col(column).isNotNull()).distinct().join(keys, column, "left_anti")
+
+
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-null reference matches no parent key."""
-    keys = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    return child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    return child.join(missing_keys(child, column, parent, parent_column), column, "left_semi")
 
 
 def check_foreign_key(source, root=None, tables=None) -> DataFrame:
@@ -210,7 +229,7 @@ def scholarship_mismatches(contracts: DataFrame, scholarships: DataFrame) -> Dat
         contracts.filter(F.col("scholarship_id").isNotNull())
         .select("contract_id", "scholarship_id", F.col("project_id").alias("contract_project_id"))
         .join(
-            scholarships.select("scholarship_id", F.col("project_id").alias("scholarship_project_id")),
+            dealt(scholarships.select("scholarship_id", F.col("project_id").alias("scholarship_project_id")), "scholarship_id"),
             "scholarship_id",
             "inner",
         )
