@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.session import checkpoint_dir
+from grantscope.sources.store import keep
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,18 +18,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def keep(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared checkpoint folder and read it back.
-
-    Unlike `checkpoint()` this computes the rows once and stores them as
-    compressed columns. A lost executor costs no recomputation of what came
-    before. The files stay until the checkpoint folder is cleaned.
-    """
-    path = f"{checkpoint_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def keep_dealt(spark: SparkSession, frame: DataFrame, name: str, key: str) -> DataFrame:
     """Like `keep`, with the rows dealt to files by `key`, so that joins on it need not shuffle them again."""
     table = f"{name}_{uuid.uuid4().hex}"

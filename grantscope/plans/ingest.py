@@ -8,58 +8,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.plans.common import as_tables
-from grantscope.plans.integrity import not_null_checks, type_bound_checks
+from grantscope.plans.integrity import missing_keys, not_null_checks, type_bound_checks
 from grantscope.schema import ENTITY_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, UNIQUE_COLUMNS
-from grantscope.session import checkpoint_dir, output_root
-from grantscope.sources.store import DatasetStore, new_version
+from grantscope.session import output_root
+from grantscope.sources.store import DatasetStore, keep, new_version
 
 TALLY_SCHEMA = (
     "table_name string, rows_read bigint, rows_duplicate bigint, rows_quarantined bigint, rows_kept bigint"
 )
 
 
-def _flag_repeated(df: DataFrame, columns: tuple[str, ...], flag: str) -> DataFrame:
-    """Mark rows whose non-null value(s) in `columns` occur on several rows."""
+def _flag(df: DataFrame, keys: DataFrame, columns: tuple[str, ...], flag: str) -> DataFrame:
+    """Mark the rows whose value(s) in `columns` are among `keys`.
+
+    A null matches nothing. Rows with one are dealt out by all their values, so
+    that they do not gather in one task.
+    """
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
-    repeated = (
-        df.filter(present)
-        .groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .select(*columns, F.lit(True).alias(flag))
-    )
-    return df.join(repeated, list(columns), "left")
+    place = F.when(present, F.xxhash64(*columns)).otherwise(F.xxhash64(*df.columns))
+    marked = keys.select(*columns, F.xxhash64(*columns).alias("_place"), F.lit(True).alias(flag))
+    return df.withColumn("_place", place).join(marked, [*columns, "_place"], "left").drop("_place")
 
 
-def _flag_orphan(df: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
-    keys = (
-        parent.select(F.col(parent_column).alias(column))
-        .filter(F.col(column).isNotNull())
-        .distinct()
-        .withColumn(f"{flag}_known", F.lit(True))
-    )
-    return df.join(keys, column, "left").withColumn(
-        flag, F.col(column).isNotNull() & F.col(f"{flag}_known").isNull()
-    ).drop(f"{flag}_known")
+def _repeated_keys(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Non-null value(s) in `columns` that occur on several rows."""
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+    return df.filter(present).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
 
 
 def classify(t, table: str) -> DataFrame:
     """Distinct rows of `table` with `rules`, the array of every rule broken."""
     columns = SCHEMAS[table].fieldNames()
-    rows = t[table].distinct()
+    rows = distinct = t[table].distinct()
     rules: list[Column] = []
     for failed, rule, column, _ in not_null_checks(table) + type_bound_checks(table):
         rules.append(F.when(F.coalesce(failed, F.lit(False)), F.lit(f"{rule}:{column}")))
 
-    rows = _flag_repeated(rows, PRIMARY_KEYS[table], "_pk")
+    rows = _flag(rows, _repeated_keys(distinct, PRIMARY_KEYS[table]), PRIMARY_KEYS[table], "_pk")
     rules.append(F.when(F.col("_pk"), F.lit("primary_key:" + ",".join(PRIMARY_KEYS[table]))))
     for i, (owner, column) in enumerate(UNIQUE_COLUMNS):
         if owner == table:
-            rows = _flag_repeated(rows, (column,), f"_u{i}")
+            rows = _flag(rows, _repeated_keys(distinct, (column,)), (column,), f"_u{i}")
             rules.append(F.when(F.col(f"_u{i}"), F.lit(f"unique:{column}")))
     for i, (child, column, parent, parent_column) in enumerate(FOREIGN_KEYS):
         if child == table:
-            rows = _flag_orphan(rows, column, t[parent], parent_column, f"_fk{i}")
+            rows = _flag(rows, missing_keys(t[table], column, t[parent], parent_column), (column,), f"_fk{i}")
             rules.append(F.when(F.col(f"_fk{i}"), F.lit(f"foreign_key:{column}")))
     if table == "contract":
         owners = (
@@ -67,7 +60,7 @@ def classify(t, table: str) -> DataFrame:
             .filter(F.col("scholarship_id").isNotNull())
         )
         mismatched = (
-            rows.select("contract_id", "scholarship_id", "project_id")
+            distinct.select("contract_id", "scholarship_id", "project_id")
             .filter(F.col("scholarship_id").isNotNull())
             .join(owners, "scholarship_id", "inner")
             .filter(~F.col("project_id").eqNullSafe(F.col("_owner")))
@@ -94,11 +87,10 @@ def ingest_typed_tables(source, root=None, out: str | None = None) -> DataFrame:
     version = new_version()
     counts = {}
     tallies = []
-    checkpoint_dir(spark)
     for table in ENTITY_TABLES:
         # Classified once: the clean and quarantine writes both read the
-        # checkpoint instead of repeating the key and reference shuffles.
-        classified = classify(t, table).checkpoint(eager=True)
+        # kept rows instead of repeating the key and reference shuffles.
+        classified = keep(spark, classify(t, table), f"classified_{table}")
         clean_path = store.write(
             classified.filter(F.size("rules") == 0).drop("rules"), version, f"clean/{table}"
         )
