@@ -16,7 +16,7 @@ from grantscope.plans.storage import publish_changes
 from grantscope.plans.workflows import plan_closures, plan_promotions
 from grantscope.schema import ENTITY_TABLES
 from grantscope.session import checkpoint_dir
-from grantscope.sources.store import new_version
+from grantscope.sources.store import keep, new_version
 from grantscope.sources.warehouse import Warehouse
 
 
@@ -97,7 +97,7 @@ def nightly_run(source, root=None, as_of="2025-07-01", warehouse: str | None = N
             pending = pending.join(applied.select(key), key, "left_anti").select(*t[arriving].columns)
         outcome, tables = plan(now, pending, applied)
         outcomes[outcome_name] = outcome if applied is None else applied.unionByName(outcome)
-        tables = {name: table.checkpoint() for name, table in tables.items()}
+        tables = {name: keep(t.spark, table, name) for name, table in tables.items()}
         changed |= tables
         now = now.replace(**tables)
     written = publish_changes(wh, changed, outcomes, "nightly_run")

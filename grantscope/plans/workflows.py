@@ -32,6 +32,7 @@ from grantscope.plans.integrity import new_violations
 from grantscope.plans.storage import publish_changes
 from grantscope.schema import SCHEMAS, TEXT_LIMITS
 from grantscope.session import checkpoint_dir
+from grantscope.sources.store import keep
 from grantscope.sources.warehouse import Warehouse
 
 PROMOTION_OUTCOME = (
@@ -126,6 +127,8 @@ def plan_promotions(t, requests: DataFrame, as_of) -> tuple[DataFrame, dict]:
     accepted = accepted.withColumn(
         "new_scholarship_id", max_id(t.scholarship, "scholarship_id") + F.col("_rank")
     ).withColumn("new_contract_id", max_id(t.contract, "contract_id") + F.col("_rank"))
+    # Kept, its size is known: a small batch is broadcast and the tables are not shuffled.
+    accepted = keep(t.spark, accepted, "accepted_promotions")
 
     closed = accepted.select(F.col("_candidate").alias("contract_id")).distinct().withColumn("_closed", F.lit(True))
     contract = (
@@ -258,6 +261,8 @@ def plan_closures(t, requests: DataFrame, as_of, refuse: bool = True) -> tuple[D
         )
         .withColumn("report_seq", (F.coalesce(F.col("_top_seq"), F.lit(0)) + F.col("_position")).cast("int"))
     )
+    # Kept, its size is known: a small batch is broadcast and the tables are not shuffled.
+    accepted = keep(t.spark, accepted, "accepted_closures")
     closures = accepted.groupBy("project_id").agg(F.count(F.lit(1)).alias("_closures"))
 
     project = t.project.join(closures, "project_id", "left").select(
@@ -572,7 +577,7 @@ def apply_all_or_nothing(
             raise ValueError(f"{workflow} needs the ids to delete as requests")
         requests = t[default] if default else None
     checkpoint_dir(t.spark)
-    tables = {name: table.checkpoint() for name, table in plan(current, requests, as_of).items()}
+    tables = {name: keep(t.spark, table, name) for name, table in plan(current, requests, as_of).items()}
     added = new_violations(current, current.replace(**tables), tables).checkpoint()
     if added.isEmpty():
         publish_changes(wh, tables, {}, f"apply_all_or_nothing:{workflow}")
