@@ -21,7 +21,7 @@ def _short(field: T.StructField) -> Column:
     """The column, with long texts replaced by a digest, so that they are not shuffled."""
     if field.dataType != T.StringType():
         return F.col(field.name)
-    digest = F.concat(F.lit("sha256 "), F.sha2(F.col(field.name).cast("binary"), 256))
+    digest = F.concat(F.lit("sha256 "), F.base64(F.unhex(F.sha2(F.col(field.name).cast("binary"), 256))))
     return F.when(F.length(field.name) > SHORT_TEXT, digest).otherwise(F.col(field.name)).alias(field.name)
 
 
