@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from grantscope.session import checkpoint_dir
 from grantscope.sources.store import keep
 
+#: Bits in one of Spark's bitmaps, bits given to each listed key, and bitmaps (4 KB each) sent to every executor at most.
+BITMAP, BITS_PER_KEY, MOST_BITMAPS = 32768, 16, 8192
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the dataset by name."""
@@ -29,6 +32,26 @@ def keep_dealt(spark: SparkSession, frame: DataFrame, name: str, key: str) -> Da
     return kept
 
 
+def part_by_keys(rows: DataFrame, key: str, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`rows` in two parts: those whose `key` may be in `listed`, and all others, whose key surely is not.
+
+    A join with a long list moves every row to its key. This compares hashes
+    with bitmaps instead, about two bytes for each listed key, so that only the
+    first part, which holds few rows besides the listed ones, is left to join.
+    Past `MOST_BITMAPS` more rows fall into the first part. `listed` is read
+    twice and has the column `key`; keys are never null.
+    """
+    maps = min(listed.count() * BITS_PER_KEY // BITMAP + 1, MOST_BITMAPS)
+    place = F.pmod(F.xxhash64(key), F.lit(maps * BITMAP))
+    map_, bit = F.floor(place / BITMAP), place % BITMAP
+    bitmaps = listed.select(map_.alias("map_"), bit.alias("bit_")).groupBy("map_").agg(
+        F.bitmap_construct_agg("bit_").alias("bits_"))
+    marked = rows.withColumn("map_", map_).join(F.broadcast(bitmaps), "map_", "left")
+    byte = F.conv(F.hex(F.substring("bits_", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    may = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return marked.where(may).select(*rows.columns), marked.where(~may).select(*rows.columns)
+
+
 def binary_rows(values: np.ndarray) -> pa.Array:
     """A binary column that holds the bytes of each row of a matrix."""
     size = values.shape[1] * values.itemsize

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantscope.llm.frames import keep, read_table
+from grantscope.llm.frames import keep, part_by_keys, read_table
 
 # Java patterns. Possessive repeats and the look-behinds only save work on long texts.
 BASE_PATTERNS = {
@@ -218,8 +218,10 @@ def redact(spark: SparkSession, docs: DataFrame) -> DataFrame:
         lambda a: F.concat(a["text"], piece(a["at"], F.char_length("text").cast("long"))))
     text = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(clean)
     rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), key.alias("found_key"), "text")
-    return rows.join(found, "found_key", "left").select(
-        *[text.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+    # Texts without personal data stay where they are.
+    listed, others = part_by_keys(rows, "found_key", found)
+    return others.select("row.*").union(listed.join(found, "found_key", "left").select(
+        *[text.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]))
 
 
 def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.llm.components import connected
-from grantscope.llm.frames import keep, read_table
+from grantscope.llm.frames import keep, part_by_keys, read_table
 from grantscope.session import ship_package
 
 SHINGLE_WORDS = 3
@@ -217,9 +217,10 @@ def keep_first(
     known = known.where(F.col("first").isNull() | (F.col("copies") > 1))
     known = keep(spark, known.select(of_row(F.col("row")).alias("name"), F.col("first").isNotNull().alias("first")), "known")
     rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), of_row(name).alias("name"))
-    once = rows.join(known, "name", "left_anti")
-    several = rows.join(known.where("first"), "name", "left_semi").dropDuplicates(["name"])
-    return once.union(several).select("row.*")
+    listed, others = part_by_keys(rows, "name", known)
+    # Rows that only seem to be listed occur once, so that dropping copies keeps them.
+    listed = listed.join(known, "name", "left").where(F.coalesce("first", F.lit(True))).dropDuplicates(["name"])
+    return others.select("row.*").union(listed.select("row.*"))
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ All texts are made up for the tests.
 
 from pyspark.sql import functions as F
 
-from grantscope.llm import decontaminate, language, personal_data, simhash
+from grantscope.llm import decontaminate, frames, language, personal_data, simhash
 
 STORY = "the old mill by the river turned slowly while seven quiet herons waited for the evening fish to rise"
 QUESTION = "which of the two ferries reaches the far island first when the wind turns against them at noon"
@@ -56,6 +56,38 @@ def test_one_of_each_group_stays_once(spark):
     assert kept == sorted([(5, STORY), (2, other), (None, "x y z")], key=repr)
 
 
+def test_texts_that_need_no_change_are_not_moved(spark, tmp_path):
+    # Made-up texts: every fourth one is a copy, and every fifth one holds an address.
+    words = F.repeat(F.concat(F.sha2(F.when(F.col("id") % 4 == 0, "0").otherwise(F.col("id").cast("string")), 256), F.lit(" ")), 5)
+    address = F.when(F.col("id") % 5 == 0, "ana@example.org").otherwise("")
+    spark.range(400).select(F.col("id").alias("doc_id"), words.alias("text"), address.alias("address")).coalesce(1).write.parquet(
+        f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():  # as if the lists of keys were long
+        spark.conf.set(k, v)
+    try:
+        together = lambda kept: kept.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+        rows, most = together(simhash.keep_first(spark, docs))
+        assert rows == 301 and most > 250
+        rows, most = together(personal_data.redact(spark, docs.withColumn("text", F.concat("text", "address"))))
+        assert rows == 400 and most > 250
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_rows_are_parted_by_a_list_of_keys(spark):
+    rows, listed = spark.range(50000).withColumn("n", F.lit(1)), spark.range(0, 50000, 10)
+    may, others = frames.part_by_keys(rows, "id", listed)
+    found, rest = {r.id for r in may.collect()}, {r.id for r in others.collect()}
+    assert found >= set(range(0, 50000, 10)) and len(found) < 10000
+    assert not found & rest and len(found | rest) == 50000
+    none, every = frames.part_by_keys(rows, "id", listed.where("false"))
+    assert none.count() == 0 and every.count() == 50000
+
+
 def test_numerals_are_no_letters():
     assert [language.has_letter(t) for t in ("½ ²", "", "12_", "一", "٣", "a1", "é")] == [
         False, False, False, True, False, True, True]
