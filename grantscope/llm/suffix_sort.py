@@ -4,8 +4,8 @@ Only suffixes that start a rise after a fall are sorted by comparison. From
 their order the falling suffixes follow in one scan over the bytes in ascending
 order, and the rising ones in one descending scan: a suffix that has its turn
 puts its predecessor at the end of the queue of that predecessor's first byte.
-The queues are files. The text, the names and the finished order stay in memory,
-so a text must fit there together with several positions per byte.
+Long queues are files. The text, the names and the finished order stay in
+memory, so a text must fit there together with several positions per byte.
 """
 
 from __future__ import annotations
@@ -15,50 +15,53 @@ from collections.abc import Callable
 
 import numpy as np
 
+#: Bytes of a queue that wait in memory before its file is made.
+WAITING = 1 << 16
+
 
 class ByteQueues:
-    """256 queues of positions, each a temporary file that vanishes when closed."""
+    """256 queues of positions, the long ones in temporary files that vanish when closed."""
 
     def __init__(self) -> None:
         self.files: dict[int, object] = {}
+        self.kind = np.dtype(np.int64)
 
     def put(self, positions: np.ndarray, first: np.ndarray) -> None:
         """Append positions, in their order, to the queues of their first bytes."""
         if len(positions) == 0:
             return
+        self.kind = positions.dtype
         order = np.argsort(first, kind="stable")
-        cuts = np.flatnonzero(np.diff(first[order])) + 1
-        for part in np.split(order, cuts):
-            byte = int(first[part[0]])
+        positions, first = positions[order], first[order]
+        cuts = [0, *(np.flatnonzero(first[1:] != first[:-1]) + 1).tolist(), len(first)]
+        for start, end in zip(cuts, cuts[1:]):
+            byte = int(first[start])
             if byte not in self.files:
-                self.files[byte] = tempfile.TemporaryFile()
-            self.files[byte].write(positions[part].tobytes())
+                self.files[byte] = tempfile.SpooledTemporaryFile(WAITING)
+            self.files[byte].write(positions[start:end].tobytes())
 
     def take(self, byte: int) -> np.ndarray:
         """Everything put in one queue, which is then gone."""
         file = self.files.pop(byte, None)
         if file is None:
-            return np.empty(0, np.int64)
+            return np.empty(0, self.kind)
         with file:
             file.seek(0)
-            return np.frombuffer(file.read(), np.int64)
+            return np.frombuffer(file.read(), self.kind)
 
 
 def rising(data: np.ndarray) -> np.ndarray:
     """True where a suffix is smaller than the next one; the end counts as smaller than any byte."""
-    n = len(data)
-    change = np.flatnonzero(np.r_[data[1:] != data[:-1], True])
-    nxt = change[np.searchsorted(change, np.arange(n))]  # last position of the run
-    after = np.r_[data, 0].astype(np.int16)
-    after[n] = -1
-    return after[nxt] < after[nxt + 1]
+    last = np.flatnonzero(np.r_[data[1:] != data[:-1], True])  # of each run of one byte
+    runs = data[last]
+    return np.repeat(np.r_[runs[:-1] < runs[1:], False], np.diff(last, prepend=-1))
 
 
 def _scan(data: np.ndarray, rises: np.ndarray, seeds: ByteQueues, want: bool, up: bool) -> Callable[[int], np.ndarray]:
     """Induce all suffixes of one kind from sorted seeds; returns them by first byte."""
     queues, done = ByteQueues(), {}
     if up and not rises[-1]:
-        queues.put(np.array([len(data) - 1]), data[-1:])  # its successor is the empty suffix, the smallest
+        queues.put(np.array([len(data) - 1], seeds.kind), data[-1:])  # its successor is the empty suffix, the smallest
 
     def push(turn: np.ndarray) -> None:
         before = turn[turn > 0] - 1
@@ -71,7 +74,7 @@ def _scan(data: np.ndarray, rises: np.ndarray, seeds: ByteQueues, want: bool, up
             own.append(turn)
             push(turn)
         push(seeds.take(byte))
-        done[byte] = np.concatenate(own) if own else np.empty(0, np.int64)
+        done[byte] = np.concatenate(own) if own else np.empty(0, seeds.kind)
     return done
 
 
@@ -92,17 +95,16 @@ def suffix_array(data: np.ndarray, reach: int) -> np.ndarray:
     if len(data) == 0:
         return np.empty(0, np.int64)
     rises = rising(data)
-    starts = np.flatnonzero(rises & np.r_[False, ~rises[:-1]])
+    starts = np.flatnonzero(rises & np.r_[False, ~rises[:-1]]).astype(np.int32 if len(data) < 1 << 31 else np.int64)
     if len(starts) == 0:
         return induce(data, rises, starts)
     # A first induction sorts these suffixes up to the next start; equal stretches share a name.
     order = induce(data, rises, starts)
-    is_start = np.zeros(len(data), bool)
-    is_start[starts] = True
-    order = order[is_start[order]]
-    ends = np.r_[starts[1:], len(data) - 1]
-    end_of = ends[np.searchsorted(starts, order)]
-    lengths = end_of - order + 1
+    number = np.full(len(data), -1, starts.dtype)
+    number[starts] = np.arange(len(starts))
+    number = number[order]
+    order, number = order[number >= 0], number[number >= 0]
+    lengths = np.diff(starts, append=len(data) - 1)[number] + 1
     same = lengths[1:] == lengths[:-1]
     for step in range(int(lengths.max())):
         near = np.flatnonzero(same & (lengths[1:] > step))
@@ -110,10 +112,10 @@ def suffix_array(data: np.ndarray, reach: int) -> np.ndarray:
             break
         same[near] = data[order[1:][near] + step] == data[order[:-1][near] + step]
     names = np.empty(len(starts), np.int64)
-    names[np.searchsorted(starts, order)] = np.r_[0, np.cumsum(~same)]
-    # Names of 1, 2, 4, ... stretches, until all differ or cover `reach` bytes.
+    names[number] = np.r_[0, np.cumsum(~same)]
+    # Names of 1, 2, 4, ... stretches of two bytes or more, until all differ or cover `reach` bytes.
     covered = 1
-    while names.max() + 1 < len(names) and covered < reach:
+    while names.max() + 1 < len(names) and 2 * covered < reach:
         later = np.r_[names[covered:], np.full(min(covered, len(names)), -1)][: len(names)]
         names = np.unique(names * (len(names) + 1) + later + 1, return_inverse=True)[1]
         covered *= 2

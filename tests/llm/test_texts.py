@@ -74,6 +74,36 @@ def test_suffix_arrays_stay_small_however_much_is_gathered(monkeypatch):
     assert removed(by_part) == removed(whole) != set()
 
 
+def test_only_surroundings_that_differ_are_sorted(monkeypatch):
+    # Made-up texts: each of ten passages stands in ten texts, between letters of their own.
+    rng = np.random.default_rng(4)
+    passages = rng.integers(97, 123, (10, 1000), np.uint8)
+    texts = [np.r_[rng.integers(97, 123, 60, np.uint8), passages[i % 10], rng.integers(97, 123, 60, np.uint8)] for i in range(100)]
+    data, sizes = np.concatenate(texts), np.full(100, 1120)
+    places, (_, first, last) = repeats.anchors(data, sizes, 50)
+    windows = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
+    assert windows.tolist() == [i * 1120 + k for i in range(100) for k in range(1071)]
+    rows, text, _, _ = repeats.surroundings(data, sizes, places, 50)
+    low, high = first - places + 30, last - places + 30
+    sorted_bytes = []
+    sort = repeats.suffix_array
+    monkeypatch.setattr(repeats, "suffix_array", lambda d, reach: sorted_bytes.append(len(d)) or sort(d, reach))
+
+    def removed():
+        rows[~repeats.windows_only(low, high, 50)] = 0
+        bits = repeats.earliest_owner(rows, low, high, text, 50)
+        return sorted(int(s) for k in range(31) for s in places[bits >> k & 1 == 1] - 30 + k)
+
+    owner, whole = {}, data.tobytes()
+    expected = [s for s in windows.tolist() if owner.setdefault(whole[s : s + 50], s // 1120) < s // 1120]
+    assert len(expected) >= 90 * 951
+    assert removed() == expected
+    assert 0 < sorted_bytes[0] < len(data) / 4
+    # Hashes that all collide cost time, but change nothing.
+    monkeypatch.setattr(repeats, "row_hashes", lambda r: np.zeros(len(r), np.uint64))
+    assert removed() == expected
+
+
 def test_fingerprints_and_groups_match_brute_force(spark, docs):
     def slow(text):
         words = (text or "").encode().lower().split()
